@@ -50,6 +50,8 @@ def encode_json_string(text: Column) -> Column:
         F.array(text), {"writeNonAsciiCharacterAsCodePoint": "true"}
     )
     body = F.substring(encoded, 2, F.length(encoded) - 2)
+    # The JSON writer leaves DEL (U+007F) raw; the payload format escapes it.
+    body = F.regexp_replace(body, "\x7F", "\\\\u007F")
     return F.when(text.isNull(), F.lit(None).cast("binary")).otherwise(
         body.cast("binary")
     )
