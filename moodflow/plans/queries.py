@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.operators import crawl, dedupe, payloads, sampling, scoring
+import hashlib
+
+from moodflow.operators import crawl, dedupe, learned, payloads, sampling, scoring, timing, upsert
 from moodflow.operators import filters as FL
 from moodflow.plans import monitoring as M
 from moodflow.plans import panels as P
-from moodflow.session import new_work_dir
+from moodflow.plans import refresh as R
+from moodflow.session import new_work_dir, shared_root
 from moodflow.sources import tables as TB
 from moodflow.streaming import jobs as J
 
@@ -210,6 +213,15 @@ def score_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return _scored(spark, base_dir).select("seq_no", "shard_id", "arrival_ts", "text", "score", "label")
 
 
+def score_with_timing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score with the lexicon plugged in as a per-sentence Python model, timed per message."""
+    messages = TB.message_layout(_records(spark, base_dir)).withColumn(
+        "text", payloads.message_text(F.col("data"), "json")
+    )
+    key, loader = timing.lexicon_loader(_lexicon(spark, base_dir))
+    return timing.score_with_timing(messages, key, loader).select(*J.SCORED_COLUMNS)
+
+
 def score_reference_input(spark: SparkSession, base_dir: str) -> DataFrame:
     return _scored(spark, base_dir, "quotes").select("seq_no", "shard_id", "arrival_ts", "text", "score", "label")
 
@@ -431,3 +443,70 @@ def unique_search_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def crawl_chain_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     return crawl.crawl_chain_positions(TB.read_table(spark, base_dir, "search_pages"))
+
+
+# Learned classifier -------------------------------------------------------
+
+
+def model_dir(spark: SparkSession, base_dir: str) -> str:
+    """Where the classifier learned from ``base_dir``'s stored labels is saved."""
+    tag = hashlib.md5(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{shared_root(spark)}/moodflow/models/message-classifier-{tag}"
+
+
+def _labelled_docs(spark: SparkSession, base_dir: str) -> DataFrame:
+    docs = _docs(spark, base_dir).where(F.col("label").isNotNull() & F.col("text").isNotNull())
+    return docs.select(
+        "doc_id",
+        F.col("label").alias("stored_label"),
+        payloads.T.unwrap_json(F.col("text")).alias("text"),
+        learned.holdout_flag(F.col("doc_id")).alias("holdout"),
+    )
+
+
+def train_message_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit on stored labels (hold-out excluded), save the model, label the hold-out."""
+    docs = _labelled_docs(spark, base_dir)
+    model = learned.fit_classifier(docs.where(~F.col("holdout")))
+    path = model_dir(spark, base_dir)
+    learned.save_model(model, path)
+    holdout = docs.where(F.col("holdout")).select("doc_id", "stored_label", "text")
+    return learned.predict_labels(learned.load_model(path), holdout).select("doc_id", "stored_label", "predicted_label")
+
+
+def _saved_model(spark: SparkSession, base_dir: str):
+    path = model_dir(spark, base_dir)
+    try:
+        return learned.load_model(path)
+    except Exception:
+        train_message_classifier(spark, base_dir)
+        return learned.load_model(path)
+
+
+def classify_with_learned_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label every stream message with the saved classifier instead of the lexicon."""
+    messages = TB.message_layout(_records(spark, base_dir)).withColumn(
+        "text", payloads.message_text(F.col("data"), "json")
+    )
+    labelled = learned.predict_labels(_saved_model(spark, base_dir), messages)
+    return labelled.select("seq_no", "shard_id", "arrival_ts", "text", F.col("predicted_label").alias("label"))
+
+
+# Keyed results and refresh -------------------------------------------------
+
+
+def upsert_scored_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the landed records, batch by batch, into a table keyed by stream position."""
+    table, checkpoint = new_work_dir(spark, "keyed-results"), new_work_dir(spark, "keyed-results-checkpoint")
+    records = TB.stream_table(spark, base_dir, "stream_messages").select(*TB.MESSAGE_COLUMNS, "landed_ts")
+    query = upsert.start_upsert_stream(records, _lexicon(spark, base_dir), table, checkpoint)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return upsert.read_scored_table(spark, table)
+
+
+def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All five panels under the saved controls: the slider week and no text selected."""
+    target = new_work_dir(spark, "refresh")
+    return R.refresh_panels(_docs(spark, base_dir), target, SLIDER_LO, SLIDER_HI, selected=None)

@@ -25,6 +25,8 @@ RESULT_VIEW_PREFIX = "sentiment"
 
 MESSAGE_COLUMNS = ("seq_no", "shard_id", "partition_key", "data", "arrival_ts")
 
+POST_COLUMNS = ("page_id", "position", "post_id", "text", "lang", "is_retweet", "created_at", "arrival_ts")
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
