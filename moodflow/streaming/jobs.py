@@ -20,6 +20,7 @@ from moodflow.functions.topk import top_with_other
 from moodflow.operators.filters import original_topic_posts
 from moodflow.operators.payloads import message_text, trim_text
 from moodflow.operators.scoring import lexicon_map, score_text
+from moodflow.schemas import STREAM_MESSAGES
 from moodflow.sources.tables import flatten_search_pages, message_layout
 
 SCORED_COLUMNS = ("seq_no", "shard_id", "arrival_ts", "text", "score", "label", "inference_ms")
@@ -181,3 +182,45 @@ def start_flatten_stream(pages: DataFrame, target_dir: str, checkpoint_dir: str)
         .trigger(availableNow=True)
         .start(target_dir)
     )
+
+
+def saved_start_at(spark: SparkSession, checkpoint_dir: str, start_at) -> str:
+    """The intake cut-off of a scoring stream, fixed at its first start.
+
+    The first start saves ``start_at`` (default: the current time) beside the
+    checkpoint; every restart on that checkpoint reads the saved value back,
+    so it neither re-reads the backlog nor skips what landed while stopped.
+    """
+    path = f"{checkpoint_dir.rstrip('/')}-start-at"
+    try:
+        return spark.read.parquet(path).first()["start_at"]
+    except Exception:
+        value = spark.sql("select current_timestamp() as t").first()["t"] if start_at is None else start_at
+        text = str(value)
+        spark.createDataFrame([(text,)], "start_at string").coalesce(1).write.mode("overwrite").parquet(path)
+        return text
+
+
+def start_bounded_scoring_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    lexicon: DataFrame,
+    results_dir: str,
+    checkpoint_dir: str,
+    start_at=None,
+    max_files_per_trigger: int = 1,
+) -> StreamingQuery:
+    """The scoring stream over a landing folder, skipping records landed before ``start_at``.
+
+    The file source bounds each trigger by files; with landed files of at most
+    ``n`` records, ``max_files_per_trigger=k`` reads at most ``k * n`` records
+    per trigger. The landing-time filter reaches the Parquet scan, so backlog
+    row groups are skipped by their statistics.
+    """
+    cutoff = saved_start_at(spark, checkpoint_dir, start_at)
+    records = (
+        spark.readStream.schema(STREAM_MESSAGES)
+        .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .parquet(landing_dir)
+    )
+    return start_scoring_stream(bounded_intake(records, cutoff), lexicon, results_dir, checkpoint_dir)
