@@ -88,8 +88,8 @@ def score_text(frame: DataFrame, lexicon: DataFrame, text: str = "text") -> Data
         return frame.withColumn("score", score).withColumn("label", label)
     scores = _scores_by_join(frame, text, lexicon)
     joined = frame.join(scores, frame[text] == scores["_text"], "left").drop("_text")
-    score = F.coalesce(F.col("_score"), F.lit(-1.0))
-    return joined.drop("_score").withColumn("score", score).withColumn("label", S.label_for_score(score))
+    scored = joined.withColumn("score", F.coalesce(F.col("_score"), F.lit(-1.0))).drop("_score")
+    return scored.withColumn("label", S.label_for_score(F.col("score")))
 
 
 # Per-post views of the same computation, used to inspect and test each step.
