@@ -71,17 +71,24 @@ def token_class(tokens: Column, lexicon: Column) -> Column:
     """Class 0..4 of a token list: 2 plus the lexicon weights, clamped.
 
     ``lexicon`` is a ``map<string,int>`` column. A weight is negated when the
-    previous token is a negation word; unknown tokens weigh 0.
+    previous token is a negation word; unknown tokens weigh 0. One fold walks
+    the tokens once, carrying whether the previous token negates.
     """
     negations = F.array(*[F.lit(w) for w in NEGATIONS])
-    signed = F.transform(
+    start = F.struct(F.lit(0).cast("bigint").alias("total"), F.lit(False).alias("negate"))
+    total = F.aggregate(
         tokens,
-        lambda t, i: F.coalesce(F.try_element_at(lexicon, t), F.lit(0))
-        * F.when(
-            (i > 0) & F.array_contains(negations, tokens[i - 1]), F.lit(-1)
-        ).otherwise(F.lit(1)),
+        start,
+        lambda acc, t: F.struct(
+            (
+                acc["total"]
+                + F.coalesce(F.try_element_at(lexicon, t), F.lit(0))
+                * F.when(acc["negate"], F.lit(-1)).otherwise(F.lit(1))
+            ).alias("total"),
+            F.array_contains(negations, t).alias("negate"),
+        ),
+        lambda acc: acc["total"],
     )
-    total = F.aggregate(signed, F.lit(0).cast("bigint"), lambda acc, w: acc + w)
     return F.least(
         F.greatest(F.lit(NEUTRAL_CLASS) + total, F.lit(MIN_CLASS)), F.lit(MAX_CLASS)
     ).cast("int")

@@ -35,9 +35,18 @@ def lexicon_map(lexicon: DataFrame) -> Column | None:
     return F.create_map(*pairs)
 
 
-def _score_columns(text: Column, lex: Column) -> tuple[Column, Column]:
-    score = S.score_from_sentences(S.classified_sentences(text, lex))
-    return score, S.label_for_score(score)
+def _with_scores(frame: DataFrame, text: Column, lex: Column) -> DataFrame:
+    """Sentences, then score, then label, each in its own column.
+
+    Each step reads the previous one as a column, so the sentence array is
+    built once per row rather than once per place the score is used.
+    """
+    return (
+        frame.withColumn("_sentences", S.classified_sentences(text, lex))
+        .withColumn("score", S.score_from_sentences(F.col("_sentences")))
+        .withColumn("label", S.label_for_score(F.col("score")))
+        .drop("_sentences")
+    )
 
 
 def _scores_by_join(texts: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
@@ -84,8 +93,7 @@ def score_text(frame: DataFrame, lexicon: DataFrame, text: str = "text") -> Data
     """Add ``score`` (length-weighted mean class, -1.0 without sentences) and ``label``."""
     lex = lexicon_map(lexicon)
     if lex is not None:
-        score, label = _score_columns(F.col(text), lex)
-        return frame.withColumn("score", score).withColumn("label", label)
+        return _with_scores(frame, F.col(text), lex)
     scores = _scores_by_join(frame, text, lexicon)
     joined = frame.join(scores, frame[text] == scores["_text"], "left").drop("_text")
     scored = joined.withColumn("score", F.coalesce(F.col("_score"), F.lit(-1.0))).drop("_score")
@@ -143,8 +151,9 @@ def classify_sentences(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 def weighted_scores(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Score, sentence count and longest sentence length of each post."""
     lex = _require_inline(lexicon)
-    sentences = S.classified_sentences(F.col("text"), lex)
-    return posts.select(
+    staged = posts.select("page_id", "position", S.classified_sentences(F.col("text"), lex).alias("_sentences"))
+    sentences = F.col("_sentences")
+    return staged.select(
         "page_id",
         "position",
         S.score_from_sentences(sentences).alias("score"),

@@ -82,11 +82,13 @@ def score_with_timing(frame: DataFrame, model_key: str, load_model: Callable[[],
     ``load_model()`` returns an object with ``predict(tokens) -> int`` (class
     0..4); it runs once per worker process for each ``model_key``.
     """
-    sentences = S.sentence_texts(F.col(text))
-    tokens = F.transform(sentences, S.sentence_tokens)
-    lengths = F.transform(sentences, lambda s: F.length(s))
     classify = _classes_udf(model_key, load_model)
-    timed = frame.withColumn("_lengths", lengths).withColumn("_timed", classify(tokens))
+    sentences = frame.withColumn("_sentences", S.sentence_texts(F.col(text)))
+    timed = (
+        sentences.withColumn("_lengths", F.transform("_sentences", lambda s: F.length(s)))
+        .withColumn("_timed", classify(F.transform("_sentences", S.sentence_tokens)))
+        .drop("_sentences")
+    )
     score = S.weighted_score(F.col("_timed.classes"), F.col("_lengths"))
     return (
         timed.withColumn("score", score)

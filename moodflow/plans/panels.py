@@ -86,10 +86,13 @@ def sentiment_treemap(docs: DataFrame, outer: int = 5, inner: int = 3) -> DataFr
     ranking works on a tiny table; texts are many, so the inner ranking keeps
     ``inner + 1`` candidates per label in each map task before shuffling.
     """
+    # The (label, text) aggregate feeds both levels; checkpointing it to the
+    # shared folder scans the documents once instead of once per branch.
     pairs = (
         docs.where(F.col("label").isNotNull())
         .groupBy("label", "text")
         .agg(F.count("arrival_ms").alias("n"))
+        .checkpoint()
     )
     label_tops = top_with_other(
         pairs.groupBy("label").agg(F.sum("n").alias("n")), "label", "n", outer, other_flag="label_other"
@@ -123,8 +126,11 @@ def recent_messages(docs: DataFrame, size: int = 50, inner: int = 3) -> DataFram
     The metric is the latest ``arrival_ms``. Merged rows carry the latest
     arrival of their members.
     """
-    pairs = docs.where(F.col("text").isNotNull()).groupBy("text", "label").agg(
-        F.max("arrival_ms").alias("last_ms")
+    pairs = (
+        docs.where(F.col("text").isNotNull())
+        .groupBy("text", "label")
+        .agg(F.max("arrival_ms").alias("last_ms"))
+        .checkpoint()
     )
     texts = pairs.groupBy("text").agg(F.max("last_ms").alias("last_ms"))
     text_tops = top_with_other(texts, "text", "last_ms", size, other_flag="text_other", merge="max")
