@@ -89,8 +89,25 @@ def _scores_by_join(texts: DataFrame, text: str, lexicon: DataFrame) -> DataFram
     )
 
 
+def spread_for_scoring(frame: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when it arrives in fewer partitions.
+
+    Scoring is CPU-bound (regular expressions over long texts), so a small
+    table read as one or two splits would score on one or two cores. Large
+    inputs already have many splits and are left alone, so no shuffle is
+    added at scale; streams keep their source partitioning.
+    """
+    if frame.isStreaming:
+        return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        return frame.repartition(cores)
+    return frame
+
+
 def score_text(frame: DataFrame, lexicon: DataFrame, text: str = "text") -> DataFrame:
     """Add ``score`` (length-weighted mean class, -1.0 without sentences) and ``label``."""
+    frame = spread_for_scoring(frame)
     lex = lexicon_map(lexicon)
     if lex is not None:
         return _with_scores(frame, F.col(text), lex)

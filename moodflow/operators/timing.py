@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from moodflow.functions import sentiment as S
-from moodflow.operators.scoring import INLINE_LEXICON_LIMIT
+from moodflow.operators.scoring import INLINE_LEXICON_LIMIT, spread_for_scoring
 from moodflow.sources.tables import clean_lexicon
 
 # Models built by a loader, kept per worker process under the loader's key.
@@ -83,7 +83,7 @@ def score_with_timing(frame: DataFrame, model_key: str, load_model: Callable[[],
     0..4); it runs once per worker process for each ``model_key``.
     """
     classify = _classes_udf(model_key, load_model)
-    sentences = frame.withColumn("_sentences", S.sentence_texts(F.col(text)))
+    sentences = spread_for_scoring(frame).withColumn("_sentences", S.sentence_texts(F.col(text)))
     timed = (
         sentences.withColumn("_lengths", F.transform("_sentences", lambda s: F.length(s)))
         .withColumn("_timed", classify(F.transform("_sentences", S.sentence_tokens)))

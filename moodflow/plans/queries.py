@@ -49,7 +49,7 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return TB.flatten_search_pages(TB.read_table(spark, base_dir, "search_pages"))
+    return TB.flatten_search_pages(scoring.spread_for_scoring(TB.read_table(spark, base_dir, "search_pages")))
 
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -86,23 +86,40 @@ def read_text_corpus(lines: DataFrame) -> DataFrame:
     )
 
 
+# Above this many file splits the split offsets are joined, not broadcast.
+MAX_BROADCAST_SPLITS = 100_000
+
+
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Replay text files as corpus lines: one row per physical line, no parsing.
 
-    ``line_no`` is the 1-based place of the line in its file, found with a
-    window per file (files are the unit a producer replays, bounded in size).
+    ``line_no`` is the 1-based place of the line in its file. A large file is
+    read as several splits in parallel; each split numbers its own lines, and
+    a table with one row per split (its line count) gives every split its
+    offset within the file, so no task ever holds a whole file.
     """
     from pyspark.sql import Window
 
     raw = spark.read.option("lineSep", "\n").text(path).select(
-        F.input_file_name().alias("file_name"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("line_id"),
         F.col("value").alias("line"),
     )
-    by_file = Window.partitionBy("file_name").orderBy("line_id")
-    return raw.withColumn("line_no", F.row_number().over(by_file)).select(
-        *[f.name for f in CORPUS_LINES.fields]
+    splits = raw.groupBy("_path", "_block").agg(
+        F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    if splits.limit(MAX_BROADCAST_SPLITS + 1).count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    numbered = raw.join(offsets, ["_path", "_block"]).withColumn(
+        "line_no", (F.col("_offset") + F.col("line_id") - F.col("_first") + 1).cast("int")
     )
+    return numbered.select(*[f.name for f in CORPUS_LINES.fields])
 
 
 def flatten_search_pages(pages: DataFrame) -> DataFrame:

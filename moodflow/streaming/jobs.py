@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moodflow.functions.topk import top_with_other
 from moodflow.operators.filters import original_topic_posts
 from moodflow.operators.payloads import message_text, trim_text
-from moodflow.operators.scoring import lexicon_map, score_text
+from moodflow.operators.scoring import lexicon_map, score_text, spread_for_scoring
 from moodflow.schemas import STREAM_MESSAGES
 from moodflow.sources.tables import flatten_search_pages, message_layout
 
@@ -29,7 +29,7 @@ VALID_ARRIVAL = "1970-01-01 00:00:00.001"
 
 def scored_messages(records: DataFrame, lexicon: DataFrame, text_mode: str = "json") -> DataFrame:
     """Batch or stream: one scored row per record, payload decoded to text."""
-    messages = message_layout(records).withColumn("text", message_text(F.col("data"), text_mode))
+    messages = spread_for_scoring(message_layout(records)).withColumn("text", message_text(F.col("data"), text_mode))
     return score_text(messages, lexicon).withColumn("inference_ms", F.lit(None).cast("bigint"))
 
 

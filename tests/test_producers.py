@@ -83,3 +83,18 @@ def test_crawl_chain_positions_small(spark):
 def test_seeded_hash_is_md5_prefix(spark):
     df = spark.range(20).select(keys.seeded_hash("s", F.col("id")).alias("h"), "id")
     assert all(r.h == h("s", r.id) for r in df.collect())
+
+
+def test_line_numbers_across_many_splits(spark, tmp_path):
+    lines = [f"line {i} " + "x" * (i * 7 % 80) for i in range(3000)]
+    path = tmp_path / "replay_00002.csv"
+    path.write_text("\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(str(path)).rdd.getNumPartitions() > 10
+        rows = tables.read_text_files(spark, str(path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.line_no, r.line) for r in rows) == [(i + 1, line) for i, line in enumerate(lines)]
+    assert {r.file_name for r in rows} == {"replay_00002.csv"}
