@@ -28,6 +28,10 @@ def dense_index(frame: DataFrame, order_col: str, partitions: int | None = None)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _ROW_BITS))
         .withColumn("_row", F.col("_mid") - F.shiftleft(F.col("_part"), _ROW_BITS))
+        # Materialized once: the counts and the rows must see the same
+        # partitions, which a recomputed range shuffle (or adaptive
+        # coalescing of it) does not promise.
+        .checkpoint()
     )
     # One row per partition: a table as small as the partition count.
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
