@@ -98,3 +98,25 @@ def test_line_numbers_across_many_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted((r.line_no, r.line) for r in rows) == [(i + 1, line) for i, line in enumerate(lines)]
     assert {r.file_name for r in rows} == {"replay_00002.csv"}
+
+
+def test_publish_and_read_back_through_files(spark, tmp_path):
+    from moodflow.functions.text import encode_json_string
+    from moodflow.operators.payloads import message_text
+    from moodflow.sources import connectors
+
+    texts = ["A good day.", 'quote " and \\ slash', "ünïcode ✓", ""]
+    posts = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "post_id bigint, text string")
+    messages = payloads.assign_partition_keys(posts, "post_id", "search").select(
+        F.col("post_id").alias("seq_no"),
+        F.lit("shard-0").alias("shard_id"),
+        "partition_key",
+        encode_json_string(F.col("text")).alias("data"),
+        F.current_timestamp().alias("arrival_ts"),
+        F.current_timestamp().alias("landed_ts"),
+    )
+    target = str(tmp_path / "stream")
+    connectors.publish_messages(messages, "json", target)
+    back = connectors.read_message_stream(spark, "json", path=target, streaming=False)
+    got = sorted((r.seq_no, r.text) for r in back.select("seq_no", message_text(F.col("data")).alias("text")).collect())
+    assert got == list(enumerate(texts))
