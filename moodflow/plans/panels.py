@@ -190,3 +190,66 @@ def most_frequent_text(docs: DataFrame) -> DataFrame:
         .limit(1)
         .select("text")
     )
+
+
+# Items each per-label frequent-items sketch tracks; counts are exact while a
+# label has fewer distinct texts than about three quarters of this.
+SKETCH_ITEMS = 10_000
+# Candidate texts taken from each sketch before the tie-break on text.
+CANDIDATES = 64
+
+
+def approx_sentiment_treemap(docs: DataFrame, outer: int = 5, inner: int = 3, items: int = SKETCH_ITEMS) -> DataFrame:
+    """The treemap with exact labels and sketched texts: bounded memory per label.
+
+    Label totals are exact (six groups). Within each outer bucket a
+    frequent-items sketch (``approx_top_k``) of at most ``items`` entries
+    finds the top texts and their estimated counts; the inner Other row is
+    the bucket's exact total minus the estimates of its winners. No
+    (label, text) aggregate of all distinct texts is ever built.
+    """
+    counted = docs.where(F.col("label").isNotNull() & F.col("arrival_ms").isNotNull())
+    totals = counted.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    label_tops = top_with_other(totals, "label", "n", outer, other_flag="label_other")
+    winners = label_tops.where(~F.col("label_other")).select(F.col("label").alias("_win"))
+    texts = counted.where(F.col("text").isNotNull())
+    buckets = (
+        texts.join(F.broadcast(winners), texts["label"] == winners["_win"], "left")
+        .groupBy(F.col("_win").alias("label"), F.col("_win").isNull().alias("label_other"))
+        .agg(
+            F.count(F.lit(1)).alias("_total"),
+            F.expr(f"approx_top_k(text, {CANDIDATES}, {items})").alias("_found"),
+        )
+        # Candidates by estimated count, then text, so ties break as in the exact panel.
+        .withColumn(
+            "_top",
+            F.transform(
+                F.sort_array(F.transform("_found", lambda x: F.struct((-x["count"]).alias("neg"), x["item"].alias("item")))),
+                lambda x: F.struct(x["item"].alias("item"), (-x["neg"]).alias("count")),
+            ),
+        )
+    )
+    leaves = buckets.select(
+        "label", "label_other", "_total", F.posexplode(F.slice("_top", 1, inner)).alias("_rank", "_item")
+    ).select(
+        "label",
+        "label_other",
+        F.col("_item.item").alias("text"),
+        F.lit(False).alias("text_other"),
+        F.col("_item.count").cast("bigint").alias("n"),
+    )
+    rest = buckets.where(F.size("_top") > inner).select(
+        "label",
+        "label_other",
+        F.lit(None).cast("string").alias("text"),
+        F.lit(True).alias("text_other"),
+        (
+            F.col("_total")
+            - F.aggregate(F.slice("_top", 1, inner), F.lit(0).cast("bigint"), lambda acc, x: acc + x["count"])
+        ).cast("bigint").alias("n"),
+    )
+    rows = leaves.unionByName(rest)
+    return rows.select(
+        "label", "label_other", "text", "text_other", "n",
+        (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"),
+    )

@@ -360,8 +360,8 @@ def sentiment_treemap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_sentiment_treemap(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The treemap; its inner ranking already keeps a bounded set per label and task."""
-    return P.sentiment_treemap(_docs(spark, base_dir))
+    """The treemap with exact labels and sketched top texts per label."""
+    return P.approx_sentiment_treemap(_docs(spark, base_dir))
 
 
 def arrival_bounds(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -43,3 +43,33 @@ def test_job_matches_reference_sql(spark, duck, sf001, name):
     got = sorted((tuple(norm(v) for v in row) for row in frame.collect()), key=repr)
     assert len(got) == len(expected)
     assert got == expected
+
+
+def test_approx_treemap_within_bounds(spark, sf001):
+    from collections import Counter, defaultdict
+
+    exact = Q.sentiment_treemap(spark, sf001).collect()
+    approx = Q.approx_sentiment_treemap(spark, sf001).collect()
+    winners = {r.label for r in exact if not r.label_other}
+    docs = Q._docs(spark, sf001).where("label is not null and arrival_ms is not null and text is not null").collect()
+    true = defaultdict(Counter)
+    for d in docs:
+        true[d.label if d.label in winners else None][d.text] += 1
+    # Outer level exact: same buckets with the same totals.
+    def totals(rows):
+        out = Counter()
+        for r in rows:
+            out[r.label] += r.n
+        return out
+    assert totals(approx) == totals(exact)
+    for bucket, counts in true.items():
+        total = sum(counts.values())
+        ranked = sorted(counts.values(), reverse=True)
+        fourth = ranked[3] if len(ranked) > 3 else 0
+        shown = {r.text: r.n for r in approx if r.label == bucket and not r.text_other}
+        for text, n in counts.items():
+            if n > fourth + 0.01 * total:
+                assert text in shown
+        for text, n in shown.items():
+            assert abs(n - counts[text]) <= 0.01 * total
+    assert abs(sum(r.share for r in approx) - 1.0) < 1e-9
