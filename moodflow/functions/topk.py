@@ -40,7 +40,9 @@ def top_with_other(
     Output columns: within..., key, other_flag, metric.
     """
     within = list(within)
-    keyed = counts.where(F.col(key).isNotNull())
+    # The counts feed both the winners and the Other row; materializing them
+    # once in the shared folder keeps the source from being scanned twice.
+    keyed = counts.where(F.col(key).isNotNull()).checkpoint()
     rank_window = Window.partitionBy(*within).orderBy(*_order(metric, key))
     ranked = keyed.withColumn("_rank", F.row_number().over(rank_window)).where(
         F.col("_rank") <= size + 1
