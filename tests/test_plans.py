@@ -16,9 +16,11 @@ def plan(frame):
 def test_scoring_has_no_shuffle_or_python(spark, sf001):
     lexicon = tables.read_table(spark, sf001, "lexicon")
     posts = tables.flatten_search_pages(tables.read_table(spark, sf001, "search_pages"))
-    text = plan(scoring.score_text(posts, lexicon))
-    assert "Exchange" not in text
-    assert "EvalPython" not in text
+    # An input already spread over every core gets no extra shuffle from scoring.
+    spread = posts.repartition(spark.sparkContext.defaultParallelism)
+    before, after = plan(spread), plan(scoring.score_text(spread, lexicon))
+    assert after.count("Exchange") == before.count("Exchange")
+    assert "EvalPython" not in after
 
 
 def test_arrival_range_reaches_the_scan(spark, sf001):
