@@ -44,14 +44,19 @@ def start_scoring_stream(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    spread: int | None = None,
 ) -> StreamingQuery:
     """Append one scored row per record to ``results_dir``, partitioned by arrival date.
 
     ``records`` is a streaming read of the message layout. Reusing
-    ``checkpoint_dir`` resumes from the last committed offsets.
+    ``checkpoint_dir`` resumes from the last committed offsets. ``spread``
+    redistributes each micro-batch over that many tasks before scoring, for
+    sources with fewer partitions than there are cores (scoring is CPU-bound).
     """
     if lexicon_map(lexicon) is None:
         raise ValueError("the streaming scorer inlines the lexicon; use a smaller lexicon or the batch backfill")
+    if spread:
+        records = records.repartition(spread)
     scored = with_arrival_date(scored_messages(records, lexicon)).select(*SCORED_COLUMNS, "arrival_date")
     writer = (
         scored.writeStream.format("parquet")
