@@ -7,7 +7,10 @@ reach). The folder is read from the session, never invented here.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -31,11 +34,30 @@ def build_session(master: str | None = None, app_name: str = "moodflow") -> Spar
     return builder.getOrCreate()
 
 
+def prepare(spark: SparkSession) -> None:
+    """Give a session what the jobs here need, where it is not set.
+
+    Times are read as UTC. Python workers find this package where the driver
+    does; on a cluster without a shared source tree, install it or ship it with
+    ``--py-files``. A purely local session gets a checkpoint folder if it has none.
+    """
+    context = spark.sparkContext
+    source = str(Path(__file__).resolve().parent.parent)
+    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if source not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join([source, *paths])
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if not _checkpoint_dir(spark) and context.master.split("[")[0] == "local":
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="moodflow-"))
+
+
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder configured for this session."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = _checkpoint_dir(spark)
     if not root:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or call "

@@ -19,6 +19,7 @@ from moodflow.schemas import (
     STREAM_MESSAGES,
     TABLE_SCHEMAS,
 )
+from moodflow.session import prepare
 
 # Result indices in the dashboard's data view: names starting with this.
 RESULT_VIEW_PREFIX = "sentiment"
@@ -34,6 +35,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Batch read of one landed table with its declared schema."""
+    prepare(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
@@ -43,20 +45,18 @@ def stream_table(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of a landing folder, picking up files named ``name.parquet``.
+    """Streaming read of a landed table, stored as one file or as a folder of part files.
 
-    The file source lists the folder on each trigger and reads every new file
+    The file source lists the table on each trigger and reads every new file
     once; its offsets live in the query's checkpoint, so a restart continues
     where the last committed batch stopped.
     """
-    reader = (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    prepare(spark)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    # A pattern, because a stream takes a path without one for a folder.
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def read_stream_files(
