@@ -116,6 +116,14 @@ def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:
     )
 
 
+def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """Token ids of texts by doc_id, and whether they decode to the text again."""
+    ranks = byte_pairs.share_ranks(documents.sparkSession, vocabulary)
+    encoded = documents.select("doc_id", "text", byte_pairs.encode_text(F.col("text"), ranks).alias("ids"))
+    same = byte_pairs.decode_ids(F.col("ids"), ranks) == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("exact"))
+
+
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The licenses stated in each document."""
     return licenses.find_licenses(_table(spark, base_dir, "documents"), licenses.notice_table(spark))
