@@ -69,8 +69,9 @@ def similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndar
 
 
 def margin(similar: float, size: np.ndarray) -> np.ndarray:
-    """How far an estimate may fall below a true similarity: six standard deviations.
+    """How far an estimate may fall below a true similarity: five standard deviations.
 
-    A sketch of fewer elements than buckets tells no more than its elements do.
+    A sketch of fewer elements than buckets tells no more than its elements do, and
+    borrowed registers repeat what others say, so a sketch counts as half its buckets.
     """
-    return 6 * np.sqrt(similar * (1 - similar) / np.minimum(size, BUCKETS / 2))
+    return 5 * np.sqrt(similar * (1 - similar) / np.minimum(size, BUCKETS / 2))

@@ -2,13 +2,14 @@
 
 1. Every text becomes a set of word shingles, a digest of the set and a sketch.
    Texts with equal sets form a class at once; only one member goes on.
-2. Bands of the sketches give buckets. In each bucket all members are compared
-   with one of them, so a bucket of n texts costs n comparisons.
-3. Sketches estimate the similarity of a pair and rule out what cannot be a link;
-   the full sets decide about the rest.
-4. Connected components are formed. Where a bucket still holds several, their
-   members are compared across components, so no link is lost; pairs that
-   are connected already are never formed.
+2. Bands of the sketches give buckets. Buckets with the same hub, their member of
+   the least hashed id, form a cluster, so a text is not compared anew in each of
+   its bands.
+3. Clusters are compared in blocks of bounded size. Sketches estimate similarities
+   and rule out what cannot be a link; the full sets decide about the rest. Texts
+   that are connected already are not compared, and a block returns one link fewer
+   than it has texts at most, so a large group gives no square of pairs.
+4. The links' connected components are the groups.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from moodflow.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
+#: A block compares two parts of a cluster; each has about so many texts and shingles at most.
+BLOCK_TEXTS = 1000
+BLOCK_SHINGLES = 2_000_000
 
 
 def _sets(texts: pa.Array) -> list[np.ndarray]:
@@ -50,13 +54,16 @@ def _describe(texts: pa.Array) -> pa.Array:
     )
 
 
-def shingle_set(text: Column) -> Column:
-    """The distinct word shingles of a text as an array of 64-bit hashes."""
-
-    def hashes(texts: pa.Array) -> pa.Array:
-        return pa.array([s.view(np.int64) for s in _sets(texts)], pa.list_(pa.int64()))
-
-    return F.arrow_udf(hashes, "array<long>")(text)
+def _members(texts: pa.Array) -> pa.Array:
+    sets = _sets(texts)
+    return pa.StructArray.from_arrays(
+        [
+            pa.array(map(len, sets), pa.int64()),
+            pa.array([H.sketch(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+            pa.array([s.tobytes() for s in sets], pa.binary()),
+        ],
+        ["size", "sketch", "set"],
+    )
 
 
 def _registers(sketches: pa.Array) -> np.ndarray:
@@ -71,37 +78,60 @@ def _band_keys(sketch: Column) -> Column:
     return F.arrow_udf(keys, "array<long>")(sketch)
 
 
-def _may_link(percent: int) -> Column:
-    """Whether the sketches of a pair allow a similarity of `percent`."""
-    least = percent / 100
+def _shared(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many elements a sorted set has in common with each of several sets, none of them empty."""
+    flat = np.concatenate(others)
+    near = np.minimum(np.searchsorted(one, flat), len(one) - 1)
+    starts = np.cumsum([0, *map(len, others[:-1])])
+    return np.add.reduceat((one[near] == flat).astype(np.int64), starts)
 
-    def possible(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
-        n, m = size_a.to_numpy(), size_b.to_numpy()
-        guess = H.similarity(_registers(a), _registers(b), n, m)
-        return pa.array(guess >= least - H.margin(least, np.minimum(n, m)))
 
-    return F.arrow_udf(possible, "boolean")("sketch_a", "sketch_b", "size_a", "size_b")
+def link_members(sets: list[np.ndarray], sketches: np.ndarray, part: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all members whose similarity reaches `percent`, directly or through others.
 
-
-def _of(side: str, table: DataFrame) -> DataFrame:
-    return table.select([F.col(name).alias(side if name == "id" else f"{name}_{side}") for name in table.columns])
-
-
-class _Linker:
-    """Confirms links between classes: sketches first, then full sets."""
-
-    def __init__(self, classes: DataFrame, sets: DataFrame, percent: int):
-        self._classes, self._sets, self._percent = classes.select("id", "size", "sketch"), sets, percent
-
-    def confirm(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose similarity reaches the threshold."""
-        sketched = pairs.join(_of("a", self._classes), "a").join(_of("b", self._classes), "b")
-        alike = f"100 * least(size_a, size_b) >= {self._percent} * greatest(size_a, size_b)"
-        possible = sketched.where(alike).where(_may_link(self._percent)).select("a", "b")
-        both = possible.join(_of("a", self._sets), "a").join(_of("b", self._sets), "b")
-        shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
-        union = F.size("set_a") + F.size("set_b") - shared
-        return both.where(100 * shared >= self._percent * union).select("a", "b")
+    With members of two parts only those of different parts are compared.
+    """
+    sizes = np.array([len(s) for s in sets])
+    least, group, across = percent / 100, np.arange(len(sets)), part.min() != part.max()
+    links = []
+    for one in range(len(sets) - 1):
+        others = np.flatnonzero(group[one + 1 :] != group[one]) + one + 1
+        if across:
+            others = others[part[others] != part[one]]
+        small, large = np.minimum(sizes[others], sizes[one]), np.maximum(sizes[others], sizes[one])
+        others, small = others[100 * small >= percent * large], small[100 * small >= percent * large]
+        guess = H.similarity(sketches[others], sketches[one], sizes[others], sizes[one])
+        others = others[guess >= least - H.margin(least, small)]
+        if len(others):
+            shared = _shared(sets[one], [sets[other] for other in others])
+            others = others[100 * shared >= percent * (sizes[one] + sizes[others] - shared)]
+            _, first = np.unique(group[others], return_index=True)
+            links += [(one, int(other)) for other in others[first]]
+            group[np.isin(group, group[others])] = group[one]
+    return links
+
+
+def _link_clusters(clusters: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the members of each cluster (columns hub and id), compared in blocks."""
+    load = clusters.join(members.select("id", "size"), "id")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_SHINGLES))
+    blocks = load.groupBy("hub").agg(blocks.cast("int").alias("blocks"))
+    part = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = clusters.join(blocks, "hub").withColumn("part", part)
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    meeting = dealt.select("hub", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id")
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids = block["id"].combine_chunks()
+        sets = [np.frombuffer(s, np.uint64) for s in block["set"].to_pylist()]
+        sketches = _registers(block["sketch"].combine_chunks())
+        links = link_members(sets, sketches, block["part"].to_numpy(), percent)
+        ends = [pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)]
+        return pa.table({"a": ids.take(ends[0]), "b": ids.take(ends[1])})
+
+    kind = dict(clusters.dtypes)["id"]
+    rows = meeting.join(members.select("id", "set", "sketch"), "id")
+    return rows.groupBy("hub", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
 def group_near_duplicates(
@@ -114,8 +144,8 @@ def group_near_duplicates(
     or more. A text of fewer words has one shingle. component_id is the smallest
     id that links lead to, and kept is true for the document of that id.
 
-    Null and empty texts have no shingle and stay alone. Ids must sort and should
-    be unique; rows that share an id and a text get equal results. Rows with a null
+    Null and empty texts have no shingle and stay alone. Ids must sort and be
+    unique but for repeated rows, which get equal results. Rows with a null
     id are left out. Other columns are not read.
     """
     usable = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna(subset=["id"])
@@ -123,22 +153,18 @@ def group_near_duplicates(
     described = described.select("id", "x.*").checkpoint()
     firsts = described.where("size > 0").groupBy("digest").agg(F.min("id").alias("class"))
     classes = described.join(firsts, (F.col("id") == F.col("class")) & (described.digest == firsts.digest), "left_semi")
-    classes = classes.dropDuplicates(["id"]).select("id", "size", "sketch")
+    classes = classes.dropDuplicates(["id"]).select("id", "sketch")
 
-    keyed = classes.select("id", F.explode(_band_keys(F.col("sketch"))).alias("key")).checkpoint()
+    keyed = classes.select("id", F.explode(_band_keys(F.col("sketch"))).alias("key"))
     hubs = keyed.groupBy("key").agg(F.min_by("id", F.xxhash64("id")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    buckets = keyed.join(hubs, "key").select("key", "id", "hub").checkpoint()
-
-    members = buckets.select("id").distinct()
-    sets = usable.join(members, "id", "left_semi").select("id", shingle_set(F.col("text")).alias("set"))
-    linker = _Linker(classes.join(members, "id", "left_semi").checkpoint(), sets.dropDuplicates(["id"]).checkpoint(), percent)
-    links = linker.confirm(_pairs(buckets.select("id", F.col("hub").alias("other")))).checkpoint()
-    groups = connected_components(links)
+    clusters = keyed.join(hubs, "key").select("hub", "id").distinct().checkpoint()
 
-    across = linker.confirm(_pairs_across(buckets, groups))
-    groups = connected_components(links.union(across))
+    texts = usable.join(clusters.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    members = texts.select("id", F.arrow_udf(_members, "size long, sketch binary, set binary")("text").alias("x"))
+    members = members.select("id", "x.*").checkpoint()
+    groups = connected_components(_link_clusters(clusters, members, percent))
     leaders = firsts.join(groups, F.col("class") == F.col("node"), "left").select(
-        F.col("digest"), F.coalesce("component", "class").alias("component")
+        "digest", F.coalesce("component", "class").alias("component")
     )
     component = F.coalesce("component", "id")
     return described.join(leaders, "digest", "left").select(
@@ -147,26 +173,6 @@ def group_near_duplicates(
     )
 
 
-def _pairs(frame: DataFrame) -> DataFrame:
-    """Distinct unordered pairs (a, b) of columns id and other."""
-    ordered = frame.where("id <> other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-    return ordered.distinct()
-
-
-def _pairs_across(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, belong to different components and have not been compared."""
-    placed = buckets.join(groups, F.col("id") == F.col("node"), "left")
-    placed = placed.select("key", "id", "hub", F.coalesce("component", "id").alias("component"))
-    parts = placed.select("key", "component").distinct()
-    several = parts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    parts = parts.join(several, "key", "left_semi")
-    mixed = placed.join(several, "key", "left_semi").where("id <> hub")
-    meetings = parts.select("key", "component").join(parts.select("key", F.col("component").alias("to")), "key")
-    left = mixed.join(meetings.where("component < to"), ["key", "component"]).select("key", "id", "to")
-    right = mixed.select("key", F.col("component").alias("to"), F.col("id").alias("other"))
-    return _pairs(left.join(right, ["key", "to"]).select("id", "other"))
-
-
 def drop_near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
