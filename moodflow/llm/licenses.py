@@ -13,7 +13,7 @@ equal its own, and these always share all bands.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
@@ -73,7 +73,9 @@ def find_licenses(
     `templates` has license and notice. Containment is the share of the notice's
     distinct word shingles found in the part of the text that holds the matching
     windows, and shingle the place of the first of these. A document has one row for each license,
-    whichever of its notices fits best, and none if it has no license. Null texts,
+    whichever of its notices fits best, and none if it has no license. Of notices
+    that match from the same place on, such as two versions of one license, only
+    the best counts. Null texts,
     texts and notices of fewer than five words match nothing. Rows with the same
     id count as one document. Other columns are not read.
 
@@ -96,6 +98,7 @@ def find_licenses(
     around = F.slice("shingles", start + 1, F.col("last") + reach + 1 - start)
     share = F.size(F.array_intersect(around, "wanted")) / reach
     found = pairs.select("id", "license", "first", share.alias("containment"))
-    best = found.where(F.col("containment") >= min_containment).groupBy("id", "license")
-    result = best.agg(F.max("containment").alias("containment"), F.min("first").alias("shingle"))
+    rank = F.rank().over(Window.partitionBy("id", "first").orderBy(F.desc("containment")))
+    fitting = found.where(F.col("containment") >= min_containment).withColumn("rank", rank).where("rank = 1")
+    result = fitting.groupBy("id", "license").agg(F.max("containment").alias("containment"), F.min("first").alias("shingle"))
     return result.withColumnRenamed("id", id_column)
