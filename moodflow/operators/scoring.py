@@ -1,9 +1,9 @@
 """Scoring of messages and posts: sentences, tokens, classes, score and label.
 
-With a lexicon of bounded size the whole chain is one projection over array
-columns (no UDF, no shuffle, no state), so the same plan scores a batch table
-and a stream. A lexicon too large to inline is applied by a join on exploded
-tokens of the distinct texts instead, which is exact at any lexicon size.
+The whole chain is one projection over array columns (no UDF, no shuffle, no
+state), so the same plan scores a batch table and a stream. The lexicon is a list
+of opinion words that people maintain by hand; it does not grow with the
+messages, so it is always written into the plan.
 """
 
 from __future__ import annotations
@@ -16,19 +16,9 @@ from pyspark.sql import functions as F
 from moodflow.functions import sentiment as S
 from moodflow.sources.tables import clean_lexicon
 
-# Lexicons up to this many entries are inlined as a map literal in the plan;
-# larger ones are joined on tokens.
-INLINE_LEXICON_LIMIT = 5000
-
-
-def lexicon_map(lexicon: DataFrame) -> Column | None:
-    """The cleaned lexicon as a ``map<string,int>`` literal, or None when too large.
-
-    At most ``INLINE_LEXICON_LIMIT + 1`` rows ever reach the driver.
-    """
-    entries = clean_lexicon(lexicon).limit(INLINE_LEXICON_LIMIT + 1).collect()
-    if len(entries) > INLINE_LEXICON_LIMIT:
-        return None
+def lexicon_map(lexicon: DataFrame) -> Column:
+    """The cleaned lexicon as a ``map<string,int>`` literal."""
+    entries = clean_lexicon(lexicon).collect()
     if not entries:
         return F.create_map().cast("map<string,int>")
     pairs = chain.from_iterable((F.lit(r.token), F.lit(int(r.weight))) for r in sorted(entries))
@@ -49,72 +39,9 @@ def _with_scores(frame: DataFrame, text: Column, lex: Column) -> DataFrame:
     )
 
 
-def _scores_by_join(texts: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
-    """Score each distinct text with a token join against a large lexicon.
-
-    Returns one row per distinct non-null text with ``score``.
-    """
-    negations = F.array(*[F.lit(w) for w in S.NEGATIONS])
-    distinct = texts.select(F.col(text).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    sentences = distinct.select(
-        "_text", F.posexplode(S.sentence_texts(F.col("_text"))).alias("_si", "_sentence")
-    )
-    tokens = sentences.select(
-        "_text",
-        "_si",
-        F.length("_sentence").alias("_len"),
-        F.posexplode_outer(S.sentence_tokens(F.col("_sentence"))).alias("_ti", "_token"),
-        S.sentence_tokens(F.col("_sentence")).alias("_tokens"),
-    ).withColumn(
-        "_negated",
-        (F.col("_ti") > 0) & F.array_contains(negations, F.try_element_at("_tokens", F.col("_ti"))),
-    )
-    weighted = tokens.join(
-        clean_lexicon(lexicon).withColumnRenamed("token", "_token"), "_token", "left"
-    ).withColumn(
-        "_w",
-        F.coalesce(F.col("weight"), F.lit(0))
-        * F.when(F.coalesce(F.col("_negated"), F.lit(False)), F.lit(-1)).otherwise(F.lit(1)),
-    )
-    classes = weighted.groupBy("_text", "_si").agg(
-        F.first("_len").alias("_len"), F.sum("_w").alias("_sum")
-    ).withColumn(
-        "_class",
-        F.least(F.greatest(F.lit(S.NEUTRAL_CLASS) + F.col("_sum"), F.lit(S.MIN_CLASS)), F.lit(S.MAX_CLASS)),
-    )
-    return classes.groupBy("_text").agg(
-        F.try_divide(
-            F.sum(F.col("_class") * F.col("_len")).cast("double"), F.sum("_len").cast("double")
-        ).alias("_score")
-    )
-
-
-def spread_for_scoring(frame: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when it arrives in fewer partitions.
-
-    Scoring is CPU-bound (regular expressions over long texts), so a small
-    table read as one or two splits would score on one or two cores. Large
-    inputs already have many splits and are left alone, so no shuffle is
-    added at scale; streams keep their source partitioning.
-    """
-    if frame.isStreaming:
-        return frame
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        return frame.repartition(cores)
-    return frame
-
-
 def score_text(frame: DataFrame, lexicon: DataFrame, text: str = "text") -> DataFrame:
     """Add ``score`` (length-weighted mean class, -1.0 without sentences) and ``label``."""
-    frame = spread_for_scoring(frame)
-    lex = lexicon_map(lexicon)
-    if lex is not None:
-        return _with_scores(frame, F.col(text), lex)
-    scores = _scores_by_join(frame, text, lexicon)
-    joined = frame.join(scores, frame[text] == scores["_text"], "left").drop("_text")
-    scored = joined.withColumn("score", F.coalesce(F.col("_score"), F.lit(-1.0))).drop("_score")
-    return scored.withColumn("label", S.label_for_score(F.col("score")))
+    return _with_scores(frame, F.col(text), lexicon_map(lexicon))
 
 
 # Per-post views of the same computation, used to inspect and test each step.
@@ -154,7 +81,7 @@ def tokenize_sentences(posts: DataFrame) -> DataFrame:
 
 def classify_sentences(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Lexicon class 0..4 of every sentence, one row per sentence."""
-    lex = _require_inline(lexicon)
+    lex = lexicon_map(lexicon)
     return posts.select(
         "page_id", "position", F.posexplode(S.sentence_texts(F.col("text"))).alias("sentence_index", "sentence")
     ).select(
@@ -167,7 +94,7 @@ def classify_sentences(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def weighted_scores(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Score, sentence count and longest sentence length of each post."""
-    lex = _require_inline(lexicon)
+    lex = lexicon_map(lexicon)
     staged = posts.select("page_id", "position", S.classified_sentences(F.col("text"), lex).alias("_sentences"))
     sentences = F.col("_sentences")
     return staged.select(
@@ -182,14 +109,3 @@ def weighted_scores(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 def label_scores(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Score and label of each post."""
     return score_text(posts, lexicon).select("page_id", "position", "score", "label")
-
-
-def _require_inline(lexicon: DataFrame) -> Column:
-    lex = lexicon_map(lexicon)
-    if lex is None:
-        raise ValueError(
-            f"per-sentence views need a lexicon of at most {INLINE_LEXICON_LIMIT} entries; "
-            "use score_text, which joins larger lexicons"
-        )
-    return lex
-

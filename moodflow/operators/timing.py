@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from moodflow.functions import sentiment as S
-from moodflow.operators.scoring import INLINE_LEXICON_LIMIT, spread_for_scoring
 from moodflow.sources.tables import clean_lexicon
 
 # Models built by a loader, kept per worker process under the loader's key.
@@ -46,12 +45,9 @@ class LexiconSentenceModel:
 def lexicon_loader(lexicon: DataFrame) -> tuple[str, Callable[[], LexiconSentenceModel]]:
     """A loader for the lexicon model; the cleaned lexicon travels as a broadcast.
 
-    At most ``INLINE_LEXICON_LIMIT`` entries are accepted, so the broadcast
-    has a known bound.
+    The lexicon is kept by hand and does not grow with the messages.
     """
-    rows = clean_lexicon(lexicon).limit(INLINE_LEXICON_LIMIT + 1).collect()
-    if len(rows) > INLINE_LEXICON_LIMIT:
-        raise ValueError(f"the lexicon model takes at most {INLINE_LEXICON_LIMIT} entries")
+    rows = clean_lexicon(lexicon).collect()
     weights = {r.token: int(r.weight) for r in rows}
     shared = lexicon.sparkSession.sparkContext.broadcast(weights)
     key = "lexicon-" + hashlib.md5(repr(sorted(weights.items())).encode("utf-8")).hexdigest()
@@ -83,7 +79,7 @@ def score_with_timing(frame: DataFrame, model_key: str, load_model: Callable[[],
     0..4); it runs once per worker process for each ``model_key``.
     """
     classify = _classes_udf(model_key, load_model)
-    sentences = spread_for_scoring(frame).withColumn("_sentences", S.sentence_texts(F.col(text)))
+    sentences = frame.withColumn("_sentences", S.sentence_texts(F.col(text)))
     timed = (
         sentences.withColumn("_lengths", F.transform("_sentences", lambda s: F.length(s)))
         .withColumn("_timed", classify(F.transform("_sentences", S.sentence_tokens)))

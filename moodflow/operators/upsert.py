@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from moodflow.operators.payloads import message_text
 from moodflow.operators.scoring import score_text
+from moodflow.session import path_exists
 
 KEY = ("shard_id", "seq_no")
 STORED = ("shard_id", "seq_no", "arrival_ts", "data", "last_landed_ts")
@@ -44,12 +45,6 @@ def _winners(rows: DataFrame, buckets: int) -> DataFrame:
     return clustered.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1).drop("_n")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 def merge_scored_records(
     batch: DataFrame, table_dir: str, lexicon: DataFrame, buckets: int = DEFAULT_BUCKETS
 ) -> None:
@@ -59,7 +54,7 @@ def merge_scored_records(
         *KEY, "arrival_ts", "data", F.col("landed_ts").alias("last_landed_ts")
     ).withColumn("bucket", _bucket(buckets))
     rows = incoming
-    if _table_exists(spark, table_dir):
+    if path_exists(spark, table_dir):
         # Bucket ids are bounded by ``buckets``, so this list is small.
         touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
         if not touched:

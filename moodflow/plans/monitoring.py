@@ -53,7 +53,8 @@ def shard_balance(records: DataFrame) -> DataFrame:
         .where(F.col("_r") == 1)
         .select("day", F.col("partition_key").alias("_hot"))
     )
-    tagged = per_key.join(hot, "day").withColumn(
+    # One row a day, whatever the traffic.
+    tagged = per_key.join(F.broadcast(hot), "day").withColumn(
         "hc", F.when(F.col("partition_key") == F.col("_hot"), F.col("c")).otherwise(F.lit(0))
     )
     per_shard = tagged.groupBy("shard_id", "day").agg(

@@ -18,7 +18,7 @@ from moodflow.operators import filters as FL
 from moodflow.plans import monitoring as M
 from moodflow.plans import panels as P
 from moodflow.plans import refresh as R
-from moodflow.session import new_work_dir, shared_root
+from moodflow.session import new_work_dir, path_exists, shared_root
 from moodflow.sources import tables as TB
 from moodflow.streaming import jobs as J
 
@@ -49,7 +49,7 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return TB.flatten_search_pages(scoring.spread_for_scoring(TB.read_table(spark, base_dir, "search_pages")))
+    return TB.flatten_search_pages(TB.read_table(spark, base_dir, "search_pages"))
 
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -271,9 +271,7 @@ def label_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def backfill_score_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every landed record and (re)write the results partitioned by arrival date."""
-    scored = J.with_arrival_date(_scored(spark, base_dir)).select(
-        "seq_no", "shard_id", "arrival_ts", "arrival_date", "text", "score", "label", "inference_ms"
-    )
+    scored = J.stored_layout(_scored(spark, base_dir))
     target = new_work_dir(spark, "backfill")
     write_backfill(scored, target)
     return spark.read.parquet(target).select(
@@ -282,13 +280,9 @@ def backfill_score_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_backfill(scored: DataFrame, target: str) -> None:
-    """Replace the partitions a backfill touches; a rerun never doubles them."""
-    (
-        scored.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("arrival_date")
-        .parquet(target)
-    )
+    """Replace the whole table by a new run, also days that the new run no longer has."""
+    writer = scored.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("arrival_date").parquet(target)
 
 
 def export_result_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -476,11 +470,9 @@ def train_message_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _saved_model(spark: SparkSession, base_dir: str):
     path = model_dir(spark, base_dir)
-    try:
-        return learned.load_model(path)
-    except Exception:
+    if not path_exists(spark, path):
         train_message_classifier(spark, base_dir)
-        return learned.load_model(path)
+    return learned.load_model(path)
 
 
 def classify_with_learned_model(spark: SparkSession, base_dir: str) -> DataFrame:

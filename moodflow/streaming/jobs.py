@@ -19,8 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from moodflow.functions.topk import top_with_other
 from moodflow.operators.filters import original_topic_posts
 from moodflow.operators.payloads import message_text, trim_text
-from moodflow.operators.scoring import lexicon_map, score_text, spread_for_scoring
+from moodflow.operators.scoring import score_text
 from moodflow.schemas import STREAM_MESSAGES
+from moodflow.session import path_exists
 from moodflow.sources.tables import flatten_search_pages, message_layout
 
 SCORED_COLUMNS = ("seq_no", "shard_id", "arrival_ts", "text", "score", "label", "inference_ms")
@@ -29,7 +30,7 @@ VALID_ARRIVAL = "1970-01-01 00:00:00.001"
 
 def scored_messages(records: DataFrame, lexicon: DataFrame, text_mode: str = "json") -> DataFrame:
     """Batch or stream: one scored row per record, payload decoded to text."""
-    messages = spread_for_scoring(message_layout(records)).withColumn("text", message_text(F.col("data"), text_mode))
+    messages = message_layout(records).withColumn("text", message_text(F.col("data"), text_mode))
     return score_text(messages, lexicon).withColumn("inference_ms", F.lit(None).cast("bigint"))
 
 
@@ -37,6 +38,12 @@ def with_arrival_date(scored: DataFrame) -> DataFrame:
     return scored.withColumn("arrival_date", F.to_date("arrival_ts"))
 
 
+def stored_layout(scored: DataFrame) -> DataFrame:
+    """Result rows as they are stored: the payload as received, quotes and escapes kept, with its arrival date."""
+    received = scored.withColumn("text", message_text(F.col("data"), "raw"))
+    return with_arrival_date(received).select(*SCORED_COLUMNS, "arrival_date")
+
+
 def start_scoring_stream(
     records: DataFrame,
     lexicon: DataFrame,
@@ -53,11 +60,9 @@ def start_scoring_stream(
     redistributes each micro-batch over that many tasks before scoring, for
     sources with fewer partitions than there are cores (scoring is CPU-bound).
     """
-    if lexicon_map(lexicon) is None:
-        raise ValueError("the streaming scorer inlines the lexicon; use a smaller lexicon or the batch backfill")
     if spread:
         records = records.repartition(spread)
-    scored = with_arrival_date(scored_messages(records, lexicon)).select(*SCORED_COLUMNS, "arrival_date")
+    scored = stored_layout(scored_messages(records, lexicon))
     writer = (
         scored.writeStream.format("parquet")
         .outputMode("append")
@@ -197,13 +202,10 @@ def saved_start_at(spark: SparkSession, checkpoint_dir: str, start_at) -> str:
     so it neither re-reads the backlog nor skips what landed while stopped.
     """
     path = f"{checkpoint_dir.rstrip('/')}-start-at"
-    try:
-        return spark.read.parquet(path).first()["start_at"]
-    except Exception:
-        value = spark.sql("select current_timestamp() as t").first()["t"] if start_at is None else start_at
-        text = str(value)
-        spark.createDataFrame([(text,)], "start_at string").coalesce(1).write.mode("overwrite").parquet(path)
-        return text
+    if not path_exists(spark, path):
+        value = F.current_timestamp() if start_at is None else F.lit(start_at).cast("timestamp")
+        spark.range(1).select(F.unix_micros(value).alias("micros")).write.parquet(path)
+    return spark.read.parquet(path).select(F.timestamp_micros("micros").cast("string").alias("at")).first()["at"]
 
 
 def start_bounded_scoring_stream(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodflow.functions import sentiment as S
 from moodflow.operators import scoring, timing
+from moodflow.sources.tables import clean_lexicon
 
 LEXICON_ROWS = [
     ("love", 2), ("great", 2), ("best", 2), ("good", 1),
@@ -86,13 +87,14 @@ def test_score_text_end_to_end(spark, lexicon):
     assert math.isclose(out[3].score, 10 / 27) and out[3].label == "VERY_NEGATIVE"
 
 
-def test_large_lexicon_join_path_matches_inline(spark, lexicon, monkeypatch):
-    texts = ["I love it! A good day.", "It is not good.", "", None, "never awful. never.", "Best best BEST!"]
-    df = spark.createDataFrame([(t,) for t in texts], "text string")
-    inline = [(r.text, r.score, r.label) for r in scoring.score_text(df, lexicon).collect()]
-    monkeypatch.setattr(scoring, "INLINE_LEXICON_LIMIT", 3)
-    joined = [(r.text, r.score, r.label) for r in scoring.score_text(df, lexicon).collect()]
-    assert sorted(inline, key=str) == sorted(joined, key=str)
+def test_tokens_are_lowered_letter_by_letter(spark):
+    frame = spark.createDataFrame([("\u0130Z \u039f\u03a3 OK",)], "t string")
+    assert frame.select(S.sentence_tokens(F.col("t"))).first()[0] == ["iz", "\u03bf\u03c3", "ok"]
+
+
+def test_lexicon_entries_are_trimmed_of_any_white_space(spark):
+    entries = spark.createDataFrame([("\t Good\u00a0", 1), ("bad\n", -1)], "token string, weight int")
+    assert sorted(tuple(r) for r in clean_lexicon(entries).collect()) == [("bad", -1), ("good", 1)]
 
 
 words = st.sampled_from(["not", "no", "never", "love", "good", "bad", "hate", "chip", "awful", "great", "x"])
