@@ -49,7 +49,7 @@ def land(spark, rows, path):
 
 def batch_result(spark, rows, lexicon):
     frame = spark.createDataFrame(rows, STREAM_MESSAGES)
-    return sorted(tuple(r) for r in J.scored_messages(frame, lexicon).select(*J.SCORED_COLUMNS).collect())
+    return sorted(tuple(r) for r in J.stored_layout(J.scored_messages(frame, lexicon)).select(*J.SCORED_COLUMNS).collect())
 
 
 def run(query):
