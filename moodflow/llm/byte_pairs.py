@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import base64
 import itertools
-from collections.abc import Callable, Iterable, Sequence
+from array import array
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -30,11 +31,9 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bytes of a leaf of the tree.
-LEAF_BYTES = 8
+LEAF_BYTES = 6
 #: Pieces whose tokens a worker remembers.
 REMEMBERED_PIECES = 500_000
-#: Rows encoded or decoded at once.
-_ROWS = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -67,10 +66,12 @@ class Encoder:
         self._pieces = regex.compile(pattern)
         self._merge = _Memory(self._merge_pairs, remembered).__getitem__
         self._apart = _Memory(self._stay_apart, remembered)
-        self._piece_ids = _Memory(lambda piece: self._tree(piece.encode()), remembered).__getitem__
+        # Packed ids take a fraction of the memory of lists, and the garbage collector skips them.
+        self._packed = _Memory(lambda piece: array("i", self._tree(piece.encode())).tobytes(), remembered).__getitem__
 
-    def encode(self, text: str) -> list[int]:
-        return list(itertools.chain.from_iterable(map(self._piece_ids, self._pieces.findall(text))))
+    def encode(self, text: str) -> bytes:
+        """The token ids, packed as 32-bit integers."""
+        return b"".join(map(self._packed, self._pieces.findall(text)))
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """Bytes of the tokens, concatenated up a tree of halves."""
@@ -79,16 +80,16 @@ class Encoder:
         middle = len(ids) // 2
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
-    def _tree(self, piece: bytes) -> list[int]:
+    def _tree(self, piece: bytes) -> tuple[int, ...]:
         if len(piece) <= LEAF_BYTES:
             return self._merge(piece)
         middle = len(piece) // 2
         return self._join(self._tree(piece[:middle]), self._tree(piece[middle:]))
 
-    def _merge_pairs(self, piece: bytes) -> list[int]:
+    def _merge_pairs(self, piece: bytes) -> tuple[int, ...]:
         """Merge the neighbours of lowest rank, leftmost first, until no pair is a token."""
         if piece in self._ranks:
-            return [self._ranks[piece]]
+            return (self._ranks[piece],)
         rank_of, none = self._ranks.get, len(self._bytes)
         parts = [piece[i : i + 1] for i in range(len(piece))]
         ranks = [rank_of(a + b, none) for a, b in itertools.pairwise(parts)]
@@ -100,13 +101,13 @@ class Encoder:
                 ranks[at] = rank_of(parts[at] + parts[at + 1], none)
             if at:
                 ranks[at - 1] = rank_of(parts[at - 1] + parts[at], none)
-        return [self._ranks[part] for part in parts]
+        return tuple(map(self._ranks.__getitem__, parts))
 
     def _stay_apart(self, pair: tuple[int, int]) -> bool:
         """Whether two neighbouring tokens are the encoding of their bytes."""
-        return self._merge(self.decode(pair)) == [*pair]
+        return self._merge(self.decode(pair)) == pair
 
-    def _join(self, left: list[int], right: list[int]) -> list[int]:
+    def _join(self, left: tuple[int, ...], right: tuple[int, ...]) -> tuple[int, ...]:
         if not left or not right or self._apart[left[-1], right[0]]:
             return left + right
         n_left = n_right = 1
@@ -137,21 +138,15 @@ def _encoder(ranks: Broadcast) -> Encoder:
     return _encoders[key]
 
 
-def _lists(rows: Iterable[list[int]]) -> pa.Array:
-    parts = []
-    for some in itertools.batched(rows, _ROWS):
-        bounds = np.cumsum([0, *map(len, some)], dtype=np.int32)
-        flat = np.fromiter(itertools.chain.from_iterable(some), dtype=np.int32, count=bounds[-1])
-        parts.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat)))
-    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-
-
 def encode_text(text: Column, ranks: Broadcast) -> Column:
     """Token ids (array of int) of each text; null and empty texts have none."""
 
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(ranks)
-        return _lists(encoder.encode(value.as_py() or "") for value in texts)
+        rows = [encoder.encode(value.as_py() or "") for value in texts]
+        bounds = np.cumsum([0, *map(len, rows)]) // 4
+        ids = np.frombuffer(b"".join(rows), dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
 
     return F.arrow_udf(encode, "array<int>")(text)
 
