@@ -54,22 +54,12 @@ def chain_positions(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.col("parent").isNull().alias("done"),
     )
     for _ in range(max_rounds):
-        step = state.alias("s").join(
-            state.select(
-                F.col("page_id").alias("a_id"),
-                F.col("anc").alias("a_anc"),
-                F.col("dist").alias("a_dist"),
-                F.col("done").alias("a_done"),
-            ),
-            F.col("s.anc") == F.col("a_id"),
-            "left",
+        # Finished pages stay out of the join, where all of a chain would meet at its start.
+        climbing = state.where(~F.col("done")).alias("s")
+        step = climbing.join(state.alias("a"), F.col("s.anc") == F.col("a.page_id")).select(
+            "s.page_id", "a.anc", (F.col("s.dist") + F.col("a.dist")).alias("dist"), "a.done"
         )
-        state = step.select(
-            "page_id",
-            F.when(F.col("done"), F.col("anc")).otherwise(F.col("a_anc")).alias("anc"),
-            F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("a_dist")).alias("dist"),
-            F.when(F.col("done"), F.lit(True)).otherwise(F.col("a_done")).alias("done"),
-        ).checkpoint()
+        state = state.where("done").unionByName(step).checkpoint()
         if state.where(~F.col("done")).isEmpty():
             break
     return state.select(
@@ -82,12 +72,12 @@ def chain_positions(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
 def refetched_pages(pages: DataFrame) -> DataFrame:
     """``refetch``: an earlier page asked for the same cursor and got the same post ids."""
     ids = F.coalesce(F.transform("data", lambda p: p["id"]), F.array().cast("array<string>"))
-    same = Window.partitionBy("request_token", "_ids")
-    return (
-        pages.select("page_id", "fetched_ts", "request_token", ids.alias("_ids"))
-        .withColumn("refetch", F.min("fetched_ts").over(same) < F.col("fetched_ts"))
-        .select("page_id", "refetch")
-    )
+    # A hash names cursor and ids, nulls included. First pages without posts all share one;
+    # their least time is found by a partial aggregation, and adaptive execution splits their join.
+    asked = F.sha2(F.to_json(F.struct("request_token", ids.alias("ids")), {"ignoreNullFields": "false"}), 256)
+    fetches = pages.select("page_id", "fetched_ts", asked.alias("asked"))
+    first = fetches.groupBy("asked").agg(F.min("fetched_ts").alias("first_ts"))
+    return fetches.join(first, "asked").select("page_id", (F.col("first_ts") < F.col("fetched_ts")).alias("refetch"))
 
 
 def crawl_chain_positions(pages: DataFrame) -> DataFrame:

@@ -1,13 +1,11 @@
 """Merging scored records into a results table keyed by stream position.
 
-The table is Parquet partitioned by a hash bucket of the key
-(``shard_id``, ``seq_no``). A merge touches only the buckets its batch hits:
-it reads those partitions, picks one row per key from the stored rows and the
-batch together, scores the winners and rewrites just those partitions
-(dynamic partition overwrite). The merged rows are checkpointed to the shared
-folder first, so the rewrite never reads the files it replaces. The winner
-rule is a total order on the row's own fields, so merging a batch twice, or
-retrying a failed merge, gives the same table.
+A merge scores the batch and appends it as new versions of its keys
+(``shard_id``, ``seq_no``), so it costs as much as the batch, however large the
+table is. Reading picks one version per key. The winner rule is a total order
+on the row's own fields, so merging a batch twice, or retrying a failed merge,
+gives the same table. ``compact_scored_table`` writes a table without its
+outdated versions when they have piled up.
 """
 
 from __future__ import annotations
@@ -17,63 +15,39 @@ from pyspark.sql import functions as F
 
 from moodflow.operators.payloads import message_text
 from moodflow.operators.scoring import score_text
-from moodflow.session import path_exists
 
 KEY = ("shard_id", "seq_no")
-STORED = ("shard_id", "seq_no", "arrival_ts", "data", "last_landed_ts")
 TABLE_COLUMNS = ("shard_id", "seq_no", "arrival_ts", "text", "score", "label", "last_landed_ts")
-DEFAULT_BUCKETS = 64
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in KEY]), F.lit(buckets)).cast("int")
-
-
-def _winners(rows: DataFrame, buckets: int) -> DataFrame:
-    """One row per key: latest landing, then smallest payload, then earliest arrival (nulls last).
-
-    Rows are shuffled once, by bucket; the window's clustering on
-    (bucket, key) is satisfied by that partitioning, and each write task then
-    holds whole buckets, so a bucket is written as one file.
-    """
-    order = Window.partitionBy("bucket", *KEY).orderBy(
+def _winners(versions: DataFrame) -> DataFrame:
+    """One row per key: latest landing, then smallest payload, then earliest arrival (nulls last)."""
+    order = Window.partitionBy(*KEY).orderBy(
         F.col("last_landed_ts").desc(),
         F.col("data").asc_nulls_last(),
         F.col("arrival_ts").asc_nulls_last(),
     )
-    clustered = rows.repartition(buckets, "bucket")
-    return clustered.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1).drop("_n")
+    return versions.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1).drop("_n")
 
 
-def merge_scored_records(
-    batch: DataFrame, table_dir: str, lexicon: DataFrame, buckets: int = DEFAULT_BUCKETS
-) -> None:
+def merge_scored_records(batch: DataFrame, table_dir: str, lexicon: DataFrame) -> None:
     """Merge a batch of stream records (message layout plus ``landed_ts``) into ``table_dir``."""
-    spark = batch.sparkSession
-    incoming = batch.select(
-        *KEY, "arrival_ts", "data", F.col("landed_ts").alias("last_landed_ts")
-    ).withColumn("bucket", _bucket(buckets))
-    rows = incoming
-    if path_exists(spark, table_dir):
-        # Bucket ids are bounded by ``buckets``, so this list is small.
-        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = spark.read.parquet(table_dir).where(F.col("bucket").isin(touched)).select(*STORED, "bucket")
-        rows = stored.unionByName(incoming)
-    winners = _winners(rows, buckets).withColumn("text", message_text(F.col("data"), "json"))
-    merged = score_text(winners, lexicon).select(*STORED, "text", "score", "label", "bucket").checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_dir)
-    )
+    incoming = batch.select(*KEY, "arrival_ts", "data", F.col("landed_ts").alias("last_landed_ts"))
+    scored = score_text(incoming.withColumn("text", message_text(F.col("data"), "json")), lexicon)
+    scored.select(*TABLE_COLUMNS, "data").write.mode("append").parquet(table_dir)
 
 
 def read_scored_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The keyed results table in its published columns."""
-    return spark.read.parquet(table_dir).select(*TABLE_COLUMNS)
+    """The keyed results table: the current version of each key."""
+    return _winners(spark.read.parquet(table_dir)).select(*TABLE_COLUMNS)
+
+
+def compact_scored_table(spark: SparkSession, table_dir: str, target_dir: str) -> None:
+    """Write the current versions to a new folder, which then takes the place of ``table_dir``.
+
+    Stop merging first: versions that arrive meanwhile are not copied.
+    """
+    _winners(spark.read.parquet(table_dir)).write.parquet(target_dir)
 
 
 def start_upsert_stream(records: DataFrame, lexicon: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True):

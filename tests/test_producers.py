@@ -76,8 +76,10 @@ def test_crawl_chain_positions_small(spark):
         page(7, 12, None, None),
     ]
     frame = spark.createDataFrame(rows, SEARCH_PAGES)
-    got = {r.page_id: (r.chain_start, r.position) for r in crawl.crawl_chain_positions(frame).collect()}
+    found = crawl.crawl_chain_positions(frame).collect()
+    got = {r.page_id: (r.chain_start, r.position) for r in found}
     assert got == {1: (1, 0), 2: (1, 1), 3: (1, 2), 4: (1, 3), 5: (5, 0), 6: (5, 1), 7: (7, 0)}
+    assert {r.page_id for r in found if r.refetch} == {5, 6, 7}
 
 
 def test_seeded_hash_is_md5_prefix(spark):

@@ -5,6 +5,7 @@ All records here are made up for the tests.
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,7 +114,7 @@ def test_upsert_keeps_latest_delivery_and_is_idempotent(spark, lexicon, folder):
     tie = [(r[0], r[1], r[2], b'"Awful."', r[4], r[5]) for r in again[:2]]  # same landing, other payload
     batches = [base, again + tie, again + tie]
     for rows in batches:
-        upsert.merge_scored_records(spark.createDataFrame(rows, STREAM_MESSAGES), table, lexicon, buckets=4)
+        upsert.merge_scored_records(spark.createDataFrame(rows, STREAM_MESSAGES), table, lexicon)
     got = {(r.shard_id, r.seq_no): r for r in upsert.read_scored_table(spark, table).collect()}
     want = brute_upsert(batches)
     assert set(got) == set(want)
@@ -123,6 +124,19 @@ def test_upsert_keeps_latest_delivery_and_is_idempotent(spark, lexicon, folder):
         assert (row.text, row.score, row.label) == expected[key]
         assert row.last_landed_ts == want[key][5]
         assert row.arrival_ts == want[key][4]
+    compacted = folder("compacted")
+    upsert.compact_scored_table(spark, table, compacted)
+    assert spark.read.parquet(compacted).count() == len(want)
+    assert {(r.shard_id, r.seq_no): r for r in upsert.read_scored_table(spark, compacted).collect()} == got
+
+
+def test_a_merge_leaves_stored_files_alone(spark, lexicon, folder):
+    table = folder("keyed")
+    upsert.merge_scored_records(spark.createDataFrame(make_records(40), STREAM_MESSAGES), table, lexicon)
+    before = {path: path.stat().st_mtime_ns for path in Path(table).glob("*.parquet")}
+    upsert.merge_scored_records(spark.createDataFrame(make_records(2, day=3), STREAM_MESSAGES), table, lexicon)
+    after = {path: path.stat().st_mtime_ns for path in Path(table).glob("*.parquet")}
+    assert before and before.items() < after.items()
 
 
 def test_live_label_counts_match_batch(spark, lexicon, folder):
