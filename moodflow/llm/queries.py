@@ -132,7 +132,7 @@ def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, spans, and which of them look live.
 
-    A source owns its documents, and each document is a repository.
+    A source owns its documents.
     """
     documents = _table(spark, base_dir, "documents")
     found = secrets.find_secrets(documents)

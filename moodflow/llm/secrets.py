@@ -2,11 +2,12 @@
 
 Patterns give candidates. A candidate value is then looked up across the whole
 corpus: a key that many owners hold is a documentation example or a test value,
-one that stays with few owners looks live. Only DataFrame functions are used.
+one that stays with few owners looks live, however many documents these repeat it in.
+Only DataFrame functions are used.
 
 Spans depend on the text alone, so texts are handled once however often they
 occur, and meet their documents again by a digest of the text. Counts are taken
-over distinct (value, owner, repository) rows, which Spark reduces before it
+over distinct (value, owner) rows, which Spark reduces before it
 moves them: a value found in a third of all documents is no hot group.
 """
 
@@ -34,8 +35,6 @@ REPORTED_IF_OWNED = (
 )
 #: A value that more owners hold is a widely copied example.
 MAX_OWNERS = 2
-#: Nor may more repositories hold it, whoever owns them.
-MAX_REPOSITORIES = 20
 
 _KINDS = (*ALWAYS_REPORTED, *REPORTED_IF_OWNED)
 _ORDER = {kind: place for place, (kind, *_) in enumerate(_KINDS)}
@@ -65,12 +64,13 @@ def _matches(text: Column, kind: str, pattern: str, group: int, least: int) -> C
     return F.when(F.size(found) > 0, values)
 
 
-def find_candidates(documents: DataFrame, text: str, owner: str, repository: str) -> DataFrame:
-    """One row for each match in each document: key, owner, repository, kind, place, gap, size, value, least."""
+def find_candidates(documents: DataFrame, text: str, owner: str) -> DataFrame:
+    """One row for each match in each document: key, owner, kind, place, gap, size, value, least."""
     none = F.array().cast("array<struct<kind:string,place:int,gap:long,size:long,value:string,least:int>>")
     matches = F.concat(*[F.coalesce(_matches(F.col(text), *kind), none) for kind in _KINDS])
-    rows = documents.select(text_key(F.col(text)).alias("key"), F.col(owner).cast("string").alias("owner"), F.col(repository).cast("string").alias("repository"), F.explode(matches).alias("match"))
-    return rows.select("key", "owner", "repository", "match.*")
+    held_by = F.col(owner).cast("string").alias("owner")
+    rows = documents.select(text_key(F.col(text)).alias("key"), held_by, F.explode(matches).alias("match"))
+    return rows.select("key", "owner", "match.*")
 
 
 def _usable(kind: Column, value: Column, least: Column) -> Column:
@@ -79,31 +79,29 @@ def _usable(kind: Column, value: Column, least: Column) -> Column:
 
 
 def owners_of_values(candidates: DataFrame) -> DataFrame:
-    """For each candidate value (by digest) how many owners and repositories hold it."""
-    held = candidates.select(F.md5("value").alias("value"), "owner", "repository").distinct()
-    by_owner = held.groupBy("value", "owner").agg(F.count("repository").alias("n"))
-    return by_owner.groupBy("value").agg(F.count("owner").alias("n_owners"), F.sum("n").alias("n_repositories"))
+    """For each candidate value (by digest) how many owners hold it."""
+    held = candidates.select(F.md5("value").alias("value"), "owner").distinct()
+    return held.groupBy("value").agg(F.count("owner").alias("n_owners"))
 
 
 def find_secrets(
-    documents: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id",
-    max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES,
-) -> DataFrame:
+    documents: DataFrame, text: str = "text", owner: str = "source", max_owners: int = MAX_OWNERS
+) -> DataFrame:
     """Secrets of each distinct text that has any: key (see `text_key`) and spans.
 
     A span has start, rank (place of its kind in the list), kind, end (exclusive)
     and live (whether few owners hold the value); spans are in order of start,
     then kind, in characters from 0. Kinds in `ALWAYS_REPORTED` are reported
-    whoever holds them. Null and empty texts have no spans. A null owner or
-    repository counts as none, so the value looks live.
+    whoever holds them. Null and empty texts have no spans. A null owner counts as
+    none, so the value looks live.
     """
-    candidates = find_candidates(documents, text, owner, repository).checkpoint()
+    candidates = find_candidates(documents, text, owner).checkpoint()
     kept = candidates.where(_usable(F.col("kind"), F.col("value"), F.col("least")))
-    matches = candidates.drop("owner", "repository").distinct()
+    matches = candidates.drop("owner").distinct()
     so_far = Window.partitionBy("key", "kind").orderBy("place")
     end = F.sum(F.col("gap") + F.col("size")).over(so_far)
     placed = matches.withColumn("end", end).where(_usable(F.col("kind"), F.col("value"), F.col("least")))
-    live = (F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories)
+    live = F.col("n_owners") <= max_owners
     judged = placed.withColumn("value", F.md5("value")).join(owners_of_values(kept), "value").withColumn("live", live)
     rank = F.element_at(F.create_map(*[F.lit(x) for pair in _ORDER.items() for x in pair]), F.col("kind"))
     span = F.struct((F.col("end") - F.col("size")).alias("start"), rank.alias("rank"), "kind", "end", "live")

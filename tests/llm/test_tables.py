@@ -121,6 +121,16 @@ def test_only_live_secrets_are_masked(spark):
     assert all(found[i] == texts[i] for i in (3, 4, 5, 8))
 
 
+def test_a_key_that_one_owner_repeats_stays_live(spark):
+    # Made-up credentials, as above.
+    key, bearer = "AKIA" + "Q7" * 8, "Bearer " + "a1B2" * 6
+    rows = [(i, f"page {i % 30}: {key} {bearer}", "one owner") for i in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    spans = [span for row in find_secrets(documents).collect() for span in row.spans]
+    assert {span.kind for span in spans} == {"access", "bearer", "mixed"} and all(span.live for span in spans)
+    assert not redact_secrets(documents).where(F.col("text").contains(key) | F.col("text").contains("a1B2")).count()
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda hour: datetime.datetime(2026, 9, 1) + datetime.timedelta(hours=hour)
     rows = [
