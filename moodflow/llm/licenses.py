@@ -13,33 +13,24 @@ equal its own, and these always share all bands.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodflow.llm.license_notices import all_notices
+
 SHINGLE_WORDS = 5
 BANDS = 6
 MIN_CONTAINMENT = 0.8
 #: A template costs about 2 kB in memory for each of its words.
 MAX_SENT_CHARACTERS = 500_000
 
-#: Notices by which texts state their license, with SPDX identifiers.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-)
+#: A notice is part of a larger one if at most one in so many of its shingles found lies outside that.
+PART_OF_LARGER = 50
 
 
-def notice_table(spark: SparkSession, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
-    """Templates with license and notice."""
-    return spark.createDataFrame(list(notices), "license string, notice string")
+def notice_table(spark: SparkSession) -> DataFrame:
+    """Templates with license and notice: one-line notices, headers and full texts of common licenses."""
+    return spark.createDataFrame(all_notices(), "license string, notice string")
 
 
 def _with_shingles(frame: DataFrame, text: str) -> DataFrame:
@@ -64,6 +55,17 @@ def _band_values(frame: DataFrame, shingles: str, *columns: str) -> DataFrame:
     return windows.select(*columns, "at", F.explode(F.array(*values)).alias("value"))
 
 
+def _largest(found: Column) -> Column:
+    """The matches that are no part of a larger match in the same text."""
+
+    def holds(larger: Column, match: Column) -> Column:
+        n, other = F.size(match["hits"]), F.size(larger["hits"])
+        bigger = (other > n) | ((other == n) & (larger["containment"] > match["containment"]))
+        return bigger & (F.size(F.array_except(match["hits"], larger["hits"])) * PART_OF_LARGER <= n)
+
+    return F.filter(found, lambda match: ~F.exists(found, lambda larger: holds(larger, match)))
+
+
 def find_licenses(
     documents: DataFrame, templates: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     min_containment: float = MIN_CONTAINMENT,
@@ -73,32 +75,34 @@ def find_licenses(
     `templates` has license and notice. Containment is the share of the notice's
     distinct word shingles found in the part of the text that holds the matching
     windows, and shingle the place of the first of these. A document has one row for each license,
-    whichever of its notices fits best, and none if it has no license. Of notices
-    that match from the same place on, such as two versions of one license, only
-    the best counts. Null texts,
-    texts and notices of fewer than five words match nothing. Rows with the same
+    whichever of its notices fits best, and none if it has no license. A notice
+    whose matching words are part of a larger match does not count: of two
+    versions of one license the better one stays, and a full text is not taken for
+    the notices that it quotes. Null texts, texts and notices of fewer than five words match nothing. Rows with the same
     id count as one document. Other columns are not read.
 
     Templates of up to `MAX_SENT_CHARACTERS` in all are sent to every task; a
     larger table is joined by a shuffle, with the same result.
     """
     known = _with_shingles(templates, "notice").select("license", F.array_distinct("shingles").alias("wanted"))
-    known = known.withColumn("notice", F.md5(F.to_json("wanted")))
+    known = known.withColumn("notice", F.xxhash64("wanted"))
     values = _band_values(known, "wanted", "notice").select("notice", "value").distinct()
     size = templates.agg(F.sum(F.length("notice"))).first()[0] or 0
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     bands = _band_values(_with_shingles(rows, "text"), "shingles", "id")
-    near = bands.join(values.hint("broadcast" if size <= MAX_SENT_CHARACTERS else "merge"), "value")
+    sent = "broadcast" if size <= MAX_SENT_CHARACTERS else "merge"
+    near = bands.join(values.hint(sent), "value")
     candidates = near.groupBy("id", "notice").agg(F.min("at").alias("first"), F.max("at").alias("last")).checkpoint()
 
     texts = rows.join(candidates.select("id").distinct(), "id", "left_semi")
-    pairs = candidates.join(known, "notice").join(_with_shingles(texts, "text"), "id")
+    pairs = candidates.join(_with_shingles(texts, "text"), "id").join(known.hint(sent), "notice")
     reach = F.size("wanted")
     start = F.greatest(F.col("first") - reach, F.lit(0))
     around = F.slice("shingles", start + 1, F.col("last") + reach + 1 - start)
-    share = F.size(F.array_intersect(around, "wanted")) / reach
-    found = pairs.select("id", "license", "first", share.alias("containment"))
-    rank = F.rank().over(Window.partitionBy("id", "first").orderBy(F.desc("containment")))
-    fitting = found.where(F.col("containment") >= min_containment).withColumn("rank", rank).where("rank = 1")
-    result = fitting.groupBy("id", "license").agg(F.max("containment").alias("containment"), F.min("first").alias("shingle"))
+    long_enough = pairs.withColumn("around", around).where(F.size("around") >= min_containment * reach)
+    matches = long_enough.withColumn("hits", F.array_intersect("around", "wanted"))
+    fitting = matches.withColumn("containment", F.size("hits") / reach).where(F.col("containment") >= min_containment)
+    found = fitting.groupBy("id").agg(F.collect_set(F.struct("license", "first", "containment", "hits")).alias("found"))
+    stated = found.select("id", F.inline(_largest(F.col("found"))))
+    result = stated.groupBy("id", "license").agg(F.max("containment").alias("containment"), F.min("first").alias("shingle"))
     return result.withColumnRenamed("id", id_column)

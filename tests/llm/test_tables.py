@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from moodflow.llm.hilbert_shards import assign_shards, curve_index, write_shards
+from moodflow.llm.license_notices import all_notices
 from moodflow.llm.licenses import find_licenses, notice_table
 from moodflow.llm.revisits import resolve_revisits
 from moodflow.llm.secrets import ASSIGNMENT, find_secrets, redact_secrets, text_key
@@ -78,6 +79,27 @@ def test_licenses_are_found_by_their_notices(spark):
     assert find_licenses(documents, notice_table(spark).limit(0)).count() == 0
 
 
+def test_common_notices_and_full_texts_name_one_license(spark):
+    gnu = (
+        "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the "
+        "Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    texts = {
+        "MIT": "The code is licensed under the MIT License.",
+        "GPL-3.0-or-later": "This program is free software: " + gnu.format("General", "3"),
+        "GPL-2.0-or-later": "This program is free software; " + gnu.format("General", "2"),
+        "LGPL-3.0-or-later": "This library is free software: " + gnu.format("Lesser General", "3"),
+        "LGPL-2.1-or-later": "This library is free software; " + gnu.format("Lesser General", "2.1"),
+        "AGPL-3.0-or-later": "This program is free software: " + gnu.format("Affero General", "3"),
+        "CC-BY-NC-SA-4.0": "Shared under CC BY-NC-SA 4.0 by its author",
+        "CC-BY-ND-4.0": "Under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    } | {license: text for license, text in all_notices() if len(text) > 5000}
+    rows = [(name, f"A page of some words. {text}") for name, text in texts.items()]
+    documents = spark.createDataFrame(rows, "doc_id string, text string")
+    found = find_licenses(documents, notice_table(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((name, name) for name in texts)
+
+
 #: Credentials made up for this test; none of them opens anything.
 LIVE, COPIED = "f3" * 20, "0123456789abcdef" * 2
 
