@@ -2,7 +2,8 @@
 
 Each line that holds a word is judged by three rules:
 
-- boilerplate: it holds a notice that sites put on every page (cookies, scripts, ...);
+- boilerplate: at least an eighth of its words are notices that sites put on every page
+  (cookies, scripts, ...), so that a long line may mention one;
 - navigation: at least a quarter of its words are menu separators such as ``|``;
 - punctuation: it has four words or more and at least as many marks as words
   (``BUY!! NOW!!``, ``word### word$$$``).
@@ -61,7 +62,8 @@ def line_passes(line: bytes, words: list[bytes]) -> bool:
         if n_marks >= len(words) or 4 * sum(map(words.count, SEPARATORS)) >= len(words):
             return False
     lowered = line.lower()
-    return not any(notice in lowered for notice in NOTICES)
+    n_notice_words = sum(lowered.count(notice) * len(notice.split()) for notice in NOTICES if notice in lowered)
+    return 8 * n_notice_words < max(len(words), 1)
 
 
 def _clean_lines(text: bytes) -> tuple[bytes, int, int]:

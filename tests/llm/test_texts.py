@@ -52,6 +52,15 @@ def test_lines_that_fail_are_removed(spark):
     assert found[0].clean_text == _varied(12) == found[2].clean_text
 
 
+def test_a_long_line_may_mention_a_notice(spark):
+    article = _varied(12).replace("\n", " ") + " They changed the privacy policy."
+    banner = "We use cookies to improve this site. See our privacy policy."
+    rows = spark.createDataFrame([(0, article), (1, f"{_varied(12)}\n{banner}")], "doc_id int, text string")
+    found = rows.select(quality_report(F.col("text")).alias("r")).select("r.*").collect()
+    assert [r.kept for r in found] == [True, True]
+    assert [r.clean_text for r in found] == [article, _varied(12)]
+
+
 def test_network_learns_and_scores_every_text(spark):
     draw = random.Random(2)
     say = lambda mark: " ".join("".join(draw.choices("aeinorst", k=5)) + mark for _ in range(draw.randint(5, 60)))
