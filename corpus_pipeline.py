@@ -26,8 +26,11 @@ def _with_size(documents: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject; the others keep their text as it is."""
-    return docs.where(quality_report(F.col("text"))["kept"])
+    """Drop documents that the quality rules reject, and from the others the lines that fail."""
+    # As rows of a generator, reports are made once; a plain column would be made again for the filter.
+    judged = docs.withColumn("__report", F.explode(F.array(quality_report(F.col("text")))))
+    kept = judged.where("__report.kept").withColumn("text", F.col("__report.clean_text"))
+    return _with_size(kept.drop("__report"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

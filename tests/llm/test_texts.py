@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_good_documents
 from moodflow.llm import byte_pairs
 from moodflow.llm.byte_network import fit, network_score, train_quality_network
 from moodflow.llm.quality_rules import quality_report
@@ -61,6 +62,16 @@ def test_a_long_line_may_mention_a_notice(spark):
     assert [r.clean_text for r in found] == [article, _varied(12)]
 
 
+def test_kept_documents_lose_the_lines_that_fail(spark):
+    text = f"{_varied(12)}\nHome | News | Sport | Shop | About"
+    rows = [(0, text, len(text)), (1, "too short", 9), (2, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id int, text string, n_chars int")
+    kept = keep_good_documents(spark, documents, "")
+    assert kept.schema == documents.schema
+    assert [tuple(row) for row in kept.collect()] == [(0, _varied(12), len(_varied(12)))]
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_network_learns_and_scores_every_text(spark):
     draw = random.Random(2)
     say = lambda mark: " ".join("".join(draw.choices("aeinorst", k=5)) + mark for _ in range(draw.randint(5, 60)))
