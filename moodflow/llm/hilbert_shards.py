@@ -11,19 +11,37 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Each dimension has 2**BITS cells.
 BITS = 6
 
 
-def orderly_number(column: Column, kind: str) -> Column:
-    """A number that sorts as the column does: its own value, or the first six bytes of a string."""
-    if kind != "string":
-        return column.cast("double")
-    lead = F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 6)), 12, "0")
-    return F.conv(lead, 16, 10).cast("double")
+def string_edges(frame: DataFrame, names: list[str], n_cells: int) -> dict[str, list[str]]:
+    """For each string column the values that end its cells, in order; cells hold about equally many rows.
+
+    Distinct values are counted and sorted as a table. Only totals of its
+    partitions and the edges, fewer than `n_cells` a column, reach the driver.
+    """
+    if not names:
+        return {}
+    values = F.array(*[F.struct(F.lit(name).alias("name"), F.col(name).alias("value")) for name in names])
+    counts = frame.select(F.inline(values)).where("value is not null").groupBy("name", "value").count()
+    ordered = counts.repartitionByRange("name", "value").withColumn("part", F.spark_partition_id()).checkpoint()
+    totals = sorted(ordered.groupBy("name", "part").agg(F.sum("count")).collect())
+    starts, sizes = [], dict.fromkeys(names, 0)
+    for name, part, total in totals:
+        starts.append((name, part, sizes[name]))
+        sizes[name] += total
+    before = frame.sparkSession.createDataFrame(starts, "name string, part int, before long")
+    whole = frame.sparkSession.createDataFrame(list(sizes.items()), "name string, total long")
+    placed = ordered.withColumn("upto", F.sum("count").over(Window.partitionBy("name", "part").orderBy("value")))
+    placed = placed.join(F.broadcast(before), ["name", "part"]).join(F.broadcast(whole), "name")
+    cell = f"(before + upto) * {n_cells} div total"
+    last = f"(before + upto - count) * {n_cells} div total"
+    edges = placed.where(f"{cell} > {last} and before + upto < total").select("name", "value").collect()
+    return {name: sorted(value for of, value in edges if of == name) for name in names}
 
 
 def curve_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -59,7 +77,16 @@ def curve_index(cells: np.ndarray, bits: int) -> np.ndarray:
 def curve_place(frame: DataFrame, dimensions: list[str], bits: int = BITS) -> Column:
     """The place of each row on the curve; a null lies in the first cell of its dimension."""
     kinds = dict(frame.dtypes)
-    numbers = [orderly_number(frame[name], kinds[name]) for name in dimensions]
+    ends = string_edges(frame, [name for name in dimensions if kinds[name] == "string"], 1 << bits)
+
+    def number(name: str) -> Column:
+        """A number that sorts as the column does: its own value, or the cell of a string."""
+        if name not in ends:
+            return frame[name].cast("double")
+        passed = F.filter(F.array(*map(F.lit, ends[name])).cast("array<string>"), lambda end: end < frame[name])
+        return F.when(frame[name].isNotNull(), F.size(passed).cast("double"))
+
+    numbers = [number(name) for name in dimensions]
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
     found = frame.select(*[F.percentile_approx(number, shares, 10_000) for number in numbers]).first()
     edges = [np.unique(of_column or []) for of_column in found]

@@ -64,6 +64,13 @@ def test_shards_are_even_and_narrow(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/shards").count() == 4001
 
 
+def test_strings_that_begin_alike_get_cells_of_their_own(spark):
+    rows = [(i, f"common_crawl_{'abcd'[i % 4]}") for i in range(400)]
+    table = spark.createDataFrame(rows, "id long, source string")
+    found = assign_shards(table, ["source"], ["id"], 4).collect()
+    assert sorted({(r.shard, r.source) for r in found}) == [(i, f"common_crawl_{'abcd'[i]}") for i in range(4)]
+
+
 def test_licenses_are_found_by_their_notices(spark):
     filler = "these are other words that say nothing of the kind " * 5
     texts = {
