@@ -16,11 +16,14 @@ from moodflow.llm import (
     byte_pairs,
     decontamination,
     hilbert_shards,
+    language_id,
     licenses,
     near_duplicates,
     quality_rules,
     secrets,
+    source_divergence,
     url_rules,
+    whitening,
 )
 from moodflow.session import prepare
 
@@ -158,3 +161,22 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, at a shingle similarity of 0.85."""
     return near_duplicates.group_near_duplicates(_table(spark, base_dir, "documents"), percent=85)
+
+
+def source_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence.source_divergence(_table(spark, base_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, predicted by a model of four fifths of them."""
+    documents = _table(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    model = spark.sparkContext.broadcast(language_id.train_language_model(documents.where(~_held_out())))
+    found = documents.select("doc_id", language_id.predict_language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", _held_out().alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the first 32 principal components, scaled to equal variance."""
+    found = whitening.whiten_embeddings(_table(spark, base_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))

@@ -37,6 +37,9 @@ BETWEEN_SPACES = _byte_set((0x20, 0x20), (0x09, 0x0D))
 #: Word bytes when every ASCII character other than a letter or digit separates words.
 ALPHANUMERIC = _byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
+#: Word bytes when everything in ASCII but letters separates words.
+LETTERS = _byte_set((0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
+
 
 class Words(NamedTuple):
     """Words of several texts: byte ranges, and for each text the range of its words."""
@@ -72,10 +75,10 @@ def _powers_of(base: np.uint64, n: int) -> np.ndarray:
     return cached[:n] if n <= len(cached) else _powers(base, n)
 
 
-def slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into slices: first row, text bytes, and the bounds of each text.
 
-    A null counts as an empty text. No text is cut.
+    A slice has `limit` bytes at most, or one text. A null counts as an empty text. No text is cut.
     """
     flat = column.cast(pa.large_string()).fill_null("")
     if not len(flat):
@@ -85,7 +88,7 @@ def slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     everything = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(flat):
-        stop = int(np.searchsorted(bounds, bounds[row] + SLICE_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(bounds, bounds[row] + limit, side="right")) - 1
         stop = min(max(stop, row + 1), len(flat))
         yield row, everything[bounds[row] : bounds[stop]], bounds[row : stop + 1] - bounds[row]
         row = stop
