@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodflow.llm import words as W
-from moodflow.llm.source_divergence import join_terms, store_chunks
+from moodflow.llm.source_divergence import count_terms
 
 UNKNOWN = "und"
 #: Words of the model over all languages; each has an equal part of them.
@@ -109,7 +109,8 @@ def train_language_model(
     order is kept. Without any word the model knows no language.
     """
     rows = labelled.select(F.col(lang).cast("string").alias("lang"), F.lit("").alias("source"), F.lower(text).alias("text")).dropna()
-    counts = join_terms(store_chunks(rows)).groupBy("lang", "term").agg(F.sum("n").alias("n")).checkpoint()
+    counts = count_terms(rows).select("lang", "term", F.inline("counts"))
+    counts = counts.groupBy("lang", "term").agg(F.sum("n").alias("n")).checkpoint()
     share = model_words // max(counts.select("lang").distinct().count(), 1)
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "term")
     frequent = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= share)

@@ -1,9 +1,9 @@
 """How the sources of each language differ in the words they use.
 
 1. Every document is cut at white space into chunks, which are counted; only sums
-   for each language, source and chunk leave a task.
-2. Each chunk that occurs anywhere is cut into terms once, and its terms are joined
-   back to its counts.
+   leave a task.
+2. Each chunk that occurs anywhere is cut once into terms, runs of letters (A to Z and
+   all beyond ASCII), and these are joined back to its counts.
 3. Each language keeps the terms that enough of its documents hold. Every source has a
    smoothed share of each kept term, and sources are compared by these shares.
 
@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from moodflow.llm import words as W
 from moodflow.session import new_work_dir
 
-#: Runs of letters: A to Z, a to z and everything beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Documents of a language that must hold a term. A chunk's counts carry two documents, its first
 #: and its last, which is enough to tell exactly whether a term is in up to three.
 MIN_DOCUMENTS = 3
@@ -38,39 +36,55 @@ BLOCK_TERMS = 4096
 BLOCK_SOURCES = 200
 
 
+_COUNTED = "lang string, {} string, documents long, first long, last long, counts array<struct<source:string,n:long>>"
+
+
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers start[i] to start[i] + size[i] - 1 for each i, one after another."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+def _gather(word: str, names: dict[str, pa.Array], holders: pa.Table, counts: pa.Table, settled: np.ndarray) -> pa.Table:
+    """One row for each language and word, numbered ``group = lang * len(words) + word``.
+
+    `holders` has distinct rows of group and id, `counts` has group, source and n. Groups in
+    `settled` have three documents or more, whatever `holders` says.
+    """
+    held = holders.group_by("group", use_threads=False).aggregate([("id", "count"), ("id", "min"), ("id", "max")]).sort_by("group")
+    sums = counts.group_by(["group", "source"], use_threads=False).aggregate([("n", "sum")]).sort_by("group")
+    group = held["group"].to_numpy()
+    lang, place = np.divmod(group, max(len(names[word]), 1))
+    bounds = np.append(np.searchsorted(sums["group"].to_numpy(), group), len(sums))
+    each = pa.StructArray.from_arrays([names["source"].take(sums["source"].combine_chunks()), sums["n_sum"].combine_chunks()], ["source", "n"])
+    return pa.table(
+        {
+            "lang": names["lang"].take(pa.array(lang)), word: names[word].take(pa.array(place)),
+            "documents": np.where(np.isin(group, settled), 3, np.minimum(held["id_count"].to_numpy(), 3)),
+            "first": held["id_min"], "last": held["id_max"],
+            "counts": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), each),
+        }
+    )
+
+
 def _count_slice(table: pa.Table) -> pa.Table:
-    """Counts of each chunk in each language and source of a few documents."""
+    """Counts of the chunks of a few documents."""
     chunks = pc.ascii_split_whitespace(table["text"].combine_chunks())
     found = pc.list_flatten(chunks).dictionary_encode()
     held = pa.table({"row": pc.list_parent_indices(chunks), "chunk": found.indices})
     held = held.group_by(["row", "chunk"], use_threads=False).aggregate([([], "count_all")])
-    owner = table.select(["lang", "source", "id"]).take(held["row"])
-    rows = pa.table(
-        {
-            "lang": owner["lang"].combine_chunks().dictionary_encode().indices,
-            "source": owner["source"].combine_chunks().dictionary_encode().indices,
-            "chunk": held["chunk"], "n": held["count_all"], "id": owner["id"],
-            "at": pa.array(np.arange(len(held))),
-        }
-    )
-    sums = rows.group_by(["lang", "source", "chunk"], use_threads=False).aggregate(
-        [("n", "sum"), ("id", "count"), ("id", "min"), ("id", "max"), ("at", "min")]
-    )
-    group = owner.take(sums["at_min"])
-    return pa.table(
-        {
-            "lang": group["lang"], "source": group["source"],
-            "chunk": found.dictionary.take(sums["chunk"].combine_chunks()), "n": sums["n_sum"],
-            "documents": sums["id_count"], "first": sums["id_min"], "last": sums["id_max"],
-        }
-    )
+    row, n = held["row"].to_numpy(), held["count_all"]
+    lang, source = (table[name].combine_chunks().dictionary_encode() for name in ("lang", "source"))
+    group = lang.indices.to_numpy()[row].astype(np.int64) * len(found.dictionary) + held["chunk"].to_numpy()
+    names = {"lang": lang.dictionary, "source": source.dictionary, "chunk": found.dictionary}
+    holders = pa.table({"group": group, "id": table["id"].to_numpy()[row]})
+    return _gather("chunk", names, holders, pa.table({"group": group, "source": source.indices.to_numpy()[row], "n": n}), group[:0])
 
 
 def count_chunks(documents: DataFrame) -> DataFrame:
-    """Occurrences and documents of each chunk by language and source.
+    """Counts of each chunk by language, for parts of the documents: the same chunk can have several rows.
 
-    `documents` has lang, source and text without nulls. Columns: lang, source, chunk,
-    n (occurrences), documents (how many hold it), first and last (two of these).
+    `documents` has lang, source and text without nulls. Columns: lang, chunk, documents (how many
+    hold it, 3 for more), first and last (two of these), counts (occurrences by source).
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,41 +94,69 @@ def count_chunks(documents: DataFrame) -> DataFrame:
                 yield from _count_slice(table.slice(row, len(bounds) - 1)).to_batches()
 
     rows = documents.select("lang", "source", "text", F.monotonically_increasing_id().alias("id"))
-    schema = "lang string, source string, chunk string, n long, documents long, first long, last long"
-    return rows.mapInArrow(count, schema).where("chunk <> ''").groupBy("lang", "source", "chunk").agg(
-        F.sum("n").alias("n"), F.sum("documents").alias("documents"), F.min("first").alias("first"), F.max("last").alias("last")
-    )
-
+    return rows.mapInArrow(count, _COUNTED.format("chunk")).where("chunk <> ''")
+
+
+def _cut(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The terms of some chunks, one after another, and the range of each chunk's terms."""
+    terms, sizes = [], [np.zeros(1, np.int64)]
+    for _, data, bounds in W.slices(chunks):
+        words, raw = W.find_words(data, bounds, W.LETTERS), data.tobytes().lower()  # of bytes, only A to Z
+        terms += [raw[a:b] for a, b in zip(words.start.tolist(), words.end.tolist(), strict=True)]
+        sizes.append(np.diff(words.first))
+    return pa.array(terms, pa.binary()).cast(pa.string()), np.cumsum(np.concatenate(sizes))
+
+
+def _join_terms(table: pa.Table) -> pa.Table:
+    """Counts of the terms of some chunks, from the counts of the chunks."""
+    chunk, lang = (table[name].combine_chunks().dictionary_encode() for name in ("chunk", "lang"))
+    terms, bounds = _cut(chunk.dictionary)
+    terms, place = terms.dictionary_encode(), chunk.indices.to_numpy()
+    sizes = np.diff(bounds)[place]
+    row = np.repeat(np.arange(len(place)), sizes)
+    group = lang.indices.to_numpy()[row].astype(np.int64) * len(terms.dictionary)
+    group += terms.indices.to_numpy()[_ranges(bounds[:-1][place], sizes)]
+
+    counts = table["counts"].combine_chunks()
+    each, ends = counts.flatten(), np.cumsum(np.append(0, pc.list_value_length(counts).to_numpy()))
+    source, n_sources = each.field("source").dictionary_encode(), np.diff(ends)[row]
+    at = _ranges(ends[:-1][row], n_sources)
+    sums = pa.table({"group": np.repeat(group, n_sources), "source": source.indices.to_numpy()[at], "n": each.field("n").to_numpy()[at]})
+
+    ids = np.concatenate([table["first"].to_numpy()[row], table["last"].to_numpy()[row]])
+    holders = pa.table({"group": np.tile(group, 2), "id": ids}).group_by(["group", "id"], use_threads=False).aggregate([])
+    names = {"lang": lang.dictionary, "source": source.dictionary, "term": terms.dictionary}
+    return _gather("term", names, holders, sums, np.unique(group[table["documents"].to_numpy()[row] > 2]))
+
+
+def count_terms(documents: DataFrame) -> DataFrame:
+    """Counts of each term by language, written to the shared folder: `count_chunks` with a term for each chunk.
+
+    Chunks are sorted, so all counts of a chunk are together and it is cut into terms once, except where
+    a portion of `COUNTED_BYTES` ends. Rows for the same term are summed in each portion.
+    """
 
-def store_chunks(documents: DataFrame) -> DataFrame:
-    """`count_chunks`, written to the shared folder so that texts are read once."""
-    folder = new_work_dir(documents.sparkSession, "chunks")
-    count_chunks(documents).write.parquet(folder)
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(part.nbytes for part in waiting) >= COUNTED_BYTES:
+                yield from _join_terms(pa.Table.from_batches(waiting)).to_batches()
+                waiting = []
+        if waiting:
+            yield from _join_terms(pa.Table.from_batches(waiting)).to_batches()
+
+    chunks = count_chunks(documents).repartition("chunk").sortWithinPartitions("chunk")
+    folder = new_work_dir(documents.sparkSession, "terms")
+    chunks.mapInArrow(join, _COUNTED.format("term")).write.parquet(folder)
     return documents.sparkSession.read.parquet(folder)
 
 
-def _name() -> Column:
-    """Names a chunk: itself, or a digest of a long one, which would be copied for each of its terms."""
-    digest = F.concat(F.lit(" "), F.md5("chunk"))  # no chunk has a space
-    return F.when(F.octet_length("chunk") > 40, digest).otherwise(F.col("chunk")).alias("name")
-
-
-def join_terms(chunks: DataFrame) -> DataFrame:
-    """Rows of `count_chunks` with each occurrence of a term in their chunk; only A to Z become lower-case.
-
-    Each distinct chunk is cut into terms once.
-    """
-    lowered = F.translate("chunk", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    terms = F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0)).alias("terms")
-    once = chunks.select("chunk").distinct().select(_name(), terms).select("name", F.explode("terms").alias("term"))
-    return chunks.select("*", _name()).drop("chunk").join(once, "name").drop("name")
-
-
 def kept_terms(counted: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Languages and terms that at least `min_documents` (1 to 3) of the language's documents hold.
 
-    `counted` has the columns of `count_chunks` with a term for each chunk. A chunk in three
-    documents settles its terms; of others the first and last document are all there are.
+    `counted` is a result of `count_terms`. A row with three documents settles its term; of
+    other rows the first and last document are all there are.
     """
     if not 1 <= min_documents <= 3:
         raise ValueError("min_documents must be 1, 2 or 3")
@@ -193,9 +235,9 @@ def source_divergence(
     no term, its sources differ by 0. An empty table gives no rows.
     """
     named = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))])
-    counted = join_terms(store_chunks(named))
-    kept = kept_terms(counted, min_documents)
-    counts = counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")).join(kept, ["lang", "term"])
+    counted = count_terms(named)
+    kept = counted.join(kept_terms(counted, min_documents), ["lang", "term"])
+    counts = kept.select("lang", "term", F.inline("counts")).groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
     counts = counts.checkpoint()
 
     in_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))

@@ -88,7 +88,7 @@ def test_terms_spread_over_rare_chunks(spark):
     rows = [("x", "en", "a", text) for text in ("word. both!", "word, both!", "word; both?", "two( two)", "two[")]
     kept = {key[3] for key in plain_divergence(rows, 3) if key[2] == "term"}
     assert compared(D.source_divergence(spark.createDataFrame(rows, SCHEMA))) == plain_divergence(rows)
-    terms = D.kept_terms(D.join_terms(D.count_chunks(spark.createDataFrame(rows, SCHEMA))))
+    terms = D.kept_terms(D.count_terms(spark.createDataFrame(rows, SCHEMA)))
     assert {row.term for row in terms.collect()} == {"word", "both"} and kept <= {"word", "both"}
 
 
