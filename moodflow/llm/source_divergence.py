@@ -160,7 +160,8 @@ def kept_terms(counted: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFr
     """
     if not 1 <= min_documents <= 3:
         raise ValueError("min_documents must be 1, 2 or 3")
-    few = F.when(F.col("documents") < 3, F.array("first", "last")).otherwise(F.array(F.lit(None).cast("long")))
+    none = F.array(F.lit(None).cast("long"))
+    few = F.when(F.col("documents") == 1, F.array("first")).when(F.col("documents") == 2, F.array("first", "last")).otherwise(none)
     held = counted.select("lang", "term", "documents", F.explode(few).alias("id"))
     found = held.groupBy("lang", "term").agg(F.max("documents").alias("most"), F.count_distinct("id").alias("n"))
     return found.where(F.greatest("most", "n") >= min_documents).select("lang", "term")
@@ -240,7 +241,7 @@ def source_divergence(
     counts = kept.select("lang", "term", F.inline("counts")).groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
     counts = counts.checkpoint()
 
-    in_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
+    in_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("n")).checkpoint()
     langs = in_lang.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = named.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
