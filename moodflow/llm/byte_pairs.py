@@ -16,9 +16,10 @@ the two edges of its window.
 from __future__ import annotations
 
 import base64
+import heapq
 import itertools
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -30,10 +31,14 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Bytes of a leaf of the tree.
+#: Bytes of a leaf of the tree; a longer piece has at most this many levels of joins.
 LEAF_BYTES = 6
-#: Pieces whose tokens a worker remembers.
-REMEMBERED_PIECES = 500_000
+LEVELS = 3
+#: From so many bytes on, the pair to merge next comes from a heap.
+HEAP_BYTES = 100
+#: Pieces whose tokens a task remembers, and the longest of them: together about 100 MB.
+REMEMBERED_PIECES = 250_000
+REMEMBERED_LENGTH = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,16 +48,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class _Memory(dict):
-    """Results of a function by argument, forgotten all at once when there are `limit` of them."""
+    """Results of a function by argument, forgotten all at once when there are `limit` of them.
+
+    Results for long arguments are not kept.
+    """
 
     def __init__(self, function: Callable, limit: int):
         super().__init__()
         self._function, self._limit = function, limit
 
     def __missing__(self, key):
-        if len(self) >= self._limit:
-            self.clear()
-        return self.setdefault(key, self._function(key))
+        value = self._function(key)
+        if len(key) <= REMEMBERED_LENGTH:
+            if len(self) >= self._limit:
+                self.clear()
+            self[key] = value
+        return value
 
 
 class Encoder:
@@ -67,7 +78,7 @@ class Encoder:
         self._merge = _Memory(self._merge_pairs, remembered).__getitem__
         self._apart = _Memory(self._stay_apart, remembered)
         # Packed ids take a fraction of the memory of lists, and the garbage collector skips them.
-        self._packed = _Memory(lambda piece: array("i", self._tree(piece.encode())).tobytes(), remembered).__getitem__
+        self._packed = _Memory(self._pack, remembered).__getitem__
 
     def encode(self, text: str) -> bytes:
         """The token ids, packed as 32-bit integers."""
@@ -80,16 +91,22 @@ class Encoder:
         middle = len(ids) // 2
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
-    def _tree(self, piece: bytes) -> tuple[int, ...]:
-        if len(piece) <= LEAF_BYTES:
+    def _pack(self, piece: str) -> bytes:
+        data = piece.encode()
+        return array("i", self._tree(data, max(LEAF_BYTES, len(data) >> LEVELS))).tobytes()
+
+    def _tree(self, piece: bytes, leaf: int) -> tuple[int, ...]:
+        if len(piece) <= leaf:
             return self._merge(piece)
         middle = len(piece) // 2
-        return self._join(self._tree(piece[:middle]), self._tree(piece[middle:]))
+        return self._join(self._tree(piece[:middle], leaf), self._tree(piece[middle:], leaf))
 
     def _merge_pairs(self, piece: bytes) -> tuple[int, ...]:
         """Merge the neighbours of lowest rank, leftmost first, until no pair is a token."""
         if piece in self._ranks:
             return (self._ranks[piece],)
+        if len(piece) >= HEAP_BYTES:
+            return self._merge_long(piece)
         rank_of, none = self._ranks.get, len(self._bytes)
         parts = [piece[i : i + 1] for i in range(len(piece))]
         ranks = [rank_of(a + b, none) for a, b in itertools.pairwise(parts)]
@@ -103,6 +120,32 @@ class Encoder:
                 ranks[at - 1] = rank_of(parts[at - 1] + parts[at], none)
         return tuple(map(self._ranks.__getitem__, parts))
 
+    def _merge_long(self, piece: bytes) -> tuple[int, ...]:
+        """The same for a long piece: pairs wait in a heap, so time grows with n log n."""
+        size = len(piece)
+        end = list(range(1, size + 1))  # where the part that starts here ends; 0 if none starts here
+        before = list(range(-1, size))  # where the part before the one that starts here starts
+        waiting: list[tuple[int, int, int]] = []
+
+        def offer(start: int) -> None:
+            if end[start] < size:
+                rank = self._ranks.get(piece[start : end[end[start]]])
+                if rank is not None:
+                    heapq.heappush(waiting, (rank, start, end[end[start]]))
+
+        for start in range(size):
+            offer(start)
+        while waiting:
+            _, start, stop = heapq.heappop(waiting)
+            middle = end[start]
+            if 0 < middle < stop and end[middle] == stop:  # else one of the two has changed since
+                end[start], end[middle], before[stop] = stop, 0, start
+                offer(start)
+                if start:
+                    offer(before[start])
+        starts = [start for start in range(size) if end[start]]
+        return tuple(self._ranks[piece[start : end[start]]] for start in starts)
+
     def _stay_apart(self, pair: tuple[int, int]) -> bool:
         """Whether two neighbouring tokens are the encoding of their bytes."""
         return self._merge(self.decode(pair)) == pair
@@ -118,8 +161,8 @@ class Encoder:
             right_stable = not b or self._apart[window[-1], b[0]]
             if left_stable and right_stable:
                 return a + window + b
-            n_left = min(n_left + (not left_stable), len(left))
-            n_right = min(n_right + (not right_stable), len(right))
+            n_left = n_left if left_stable else min(2 * n_left, len(left))
+            n_right = n_right if right_stable else min(2 * n_right, len(right))
 
 
 def share_ranks(spark: SparkSession, path: str) -> Broadcast:
@@ -127,26 +170,19 @@ def share_ranks(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(read_ranks(path))
 
 
-_encoders: dict[int, Encoder] = {}
-
-
-def _encoder(ranks: Broadcast) -> Encoder:
-    key = id(ranks.value)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(ranks.value)
-    return _encoders[key]
-
-
 def encode_text(text: Column, ranks: Broadcast) -> Column:
-    """Token ids (array of int) of each text; null and empty texts have none."""
+    """Token ids (array of int) of each text; null and empty texts have none.
+
+    Each task has an encoder of its own, whose memory is free when the task ends.
+    """
 
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(ranks)
-        rows = [encoder.encode(value.as_py() or "") for value in texts]
-        bounds = np.cumsum([0, *map(len, rows)]) // 4
-        ids = np.frombuffer(b"".join(rows), dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(ranks.value)
+        for texts in batches:
+            rows = [encoder.encode(value.as_py() or "") for value in texts]
+            bounds = np.cumsum([0, *map(len, rows)]) // 4
+            ids = np.frombuffer(b"".join(rows), dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
 
     return F.arrow_udf(encode, "array<int>")(text)
 
@@ -154,8 +190,9 @@ def encode_text(text: Column, ranks: Broadcast) -> Column:
 def decode_ids(ids: Column, ranks: Broadcast) -> Column:
     """The bytes that token ids stand for; null and empty arrays give no bytes."""
 
-    def decode(rows: pa.Array) -> pa.Array:
-        encoder = _encoder(ranks)
-        return pa.array([encoder.decode(row.values.to_numpy() if row.is_valid else []) for row in rows], pa.binary())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(ranks.value)
+        for rows in batches:
+            yield pa.array([encoder.decode(row.values.to_numpy() if row.is_valid else []) for row in rows], pa.binary())
 
     return F.arrow_udf(decode, "binary")(ids)
