@@ -33,8 +33,8 @@ REPORTED_IF_OWNED = (
     ("bearer", r"Bearer\x20+([A-Za-z0-9._~+/-]{16,}=*)", 1, 16),
     ("mixed", r"[A-Za-z0-9+/_-]{24,}", 0, 24),
 )
-#: A value that more owners hold is a widely copied example.
-MAX_OWNERS = 2
+#: A value that more owners hold is a widely copied example; with fewer it may be a shared key.
+MAX_OWNERS = 9
 
 _KINDS = (*ALWAYS_REPORTED, *REPORTED_IF_OWNED)
 _ORDER = {kind: place for place, (kind, *_) in enumerate(_KINDS)}
@@ -45,11 +45,24 @@ def text_key(text: Column) -> Column:
     return F.md5(F.coalesce(text, F.lit("")))
 
 
+def _usable(kind: str, value: Column, least: int) -> Column:
+    long_enough = F.length(value) >= least
+    if kind != "mixed":
+        return long_enough
+    return long_enough & value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
+
+
 def _matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Each match in order with the number of characters since the one before."""
+    """Each match in order with the number of characters since the one before.
+
+    Of the value only a digest is kept, and only where it can be a secret.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
-    pairs = F.zip_with(found, gaps, lambda match, gap: F.struct(match.alias("match"), F.length(gap).alias("gap")))
+    value = (lambda match: F.regexp_extract(match, pattern, group)) if group else (lambda match: match)
+    pairs = F.zip_with(
+        found, gaps, lambda match, gap: F.struct(match.alias("match"), F.length(gap).alias("gap"), value(match).alias("value"))
+    )
     values = F.transform(
         pairs,
         lambda pair, i: F.struct(
@@ -57,30 +70,24 @@ def _matches(text: Column, kind: str, pattern: str, group: int, least: int) -> C
             i.alias("place"),
             pair["gap"].cast("long").alias("gap"),
             F.length(pair["match"]).cast("long").alias("size"),
-            (F.regexp_extract(pair["match"], pattern, group) if group else pair["match"]).alias("value"),
-            F.lit(least).alias("least"),
+            F.when(_usable(kind, pair["value"], least), F.md5(pair["value"])).alias("value"),
         ),
     )
     return F.when(F.size(found) > 0, values)
 
 
 def find_candidates(documents: DataFrame, text: str, owner: str) -> DataFrame:
-    """One row for each match in each document: key, owner, kind, place, gap, size, value, least."""
-    none = F.array().cast("array<struct<kind:string,place:int,gap:long,size:long,value:string,least:int>>")
+    """One row for each match in each document: key, owner, kind, place, gap, size, value (a digest or null)."""
+    none = F.array().cast("array<struct<kind:string,place:int,gap:long,size:long,value:string>>")
     matches = F.concat(*[F.coalesce(_matches(F.col(text), *kind), none) for kind in _KINDS])
     held_by = F.col(owner).cast("string").alias("owner")
     rows = documents.select(text_key(F.col(text)).alias("key"), held_by, F.explode(matches).alias("match"))
     return rows.select("key", "owner", "match.*")
 
 
-def _usable(kind: Column, value: Column, least: Column) -> Column:
-    mixed = value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
-    return (F.length(value) >= least) & ((kind != "mixed") | mixed)
-
-
 def owners_of_values(candidates: DataFrame) -> DataFrame:
     """For each candidate value (by digest) how many owners hold it."""
-    held = candidates.select(F.md5("value").alias("value"), "owner").distinct()
+    held = candidates.where("value is not null").select("value", "owner").distinct()
     return held.groupBy("value").agg(F.count("owner").alias("n_owners"))
 
 
@@ -96,13 +103,12 @@ def find_secrets(
     none, so the value looks live.
     """
     candidates = find_candidates(documents, text, owner).checkpoint()
-    kept = candidates.where(_usable(F.col("kind"), F.col("value"), F.col("least")))
     matches = candidates.drop("owner").distinct()
     so_far = Window.partitionBy("key", "kind").orderBy("place")
     end = F.sum(F.col("gap") + F.col("size")).over(so_far)
-    placed = matches.withColumn("end", end).where(_usable(F.col("kind"), F.col("value"), F.col("least")))
+    placed = matches.withColumn("end", end).where("value is not null")
     live = F.col("n_owners") <= max_owners
-    judged = placed.withColumn("value", F.md5("value")).join(owners_of_values(kept), "value").withColumn("live", live)
+    judged = placed.join(owners_of_values(candidates), "value").withColumn("live", live)
     rank = F.element_at(F.create_map(*[F.lit(x) for pair in _ORDER.items() for x in pair]), F.col("kind"))
     span = F.struct((F.col("end") - F.col("size")).alias("start"), rank.alias("rank"), "kind", "end", "live")
     reported = judged.where(F.col("live") | F.col("kind").isin([kind for kind, *_ in ALWAYS_REPORTED]))

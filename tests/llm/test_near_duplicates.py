@@ -5,8 +5,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moodflow.llm import hyperminhash as H
+from moodflow.llm import near_duplicates
 from moodflow.llm.components import connected_components
 from moodflow.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from moodflow.llm.words import mix
@@ -54,6 +56,23 @@ def test_groups_equal_those_of_all_pairs(spark, percent):
     assert len(found) == len(rows)
 
 
+def test_groups_do_not_depend_on_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 4)
+    rows = _texts()
+    found = group_near_duplicates(spark.createDataFrame([(i, text, "clash") for i, text in rows], SCHEMA)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == _expected(rows, 80)
+
+
+def test_copies_are_compared_with_their_hub_only(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 10)
+    words = [f"word{i}" for i in range(300)]
+    rows = [(i, " ".join([*words, f"end{i}"]), None) for i in range(100)]
+    members = spark.createDataFrame(rows, SCHEMA).select("doc_id", F.arrow_udf(near_duplicates._members, near_duplicates.MEMBER)("text").alias("x"))
+    clusters = spark.createDataFrame([(0, i) for i in range(100)], "hub long, id long")
+    links = near_duplicates._link_clusters(clusters, members.select(F.col("doc_id").alias("id"), "x.*"), 80).collect()
+    assert sorted((r.a, r.b) for r in links) == [(0, i) for i in range(1, 100)]
+
+
 def test_one_document_of_each_group_stays(spark):
     copy = "the same text of more than five words"
     rows = [(5, copy, "x"), (3, copy, "y"), (3, copy, "y"), (None, copy, "z"), (9, None, None), (8, "other", None)]

@@ -3,6 +3,7 @@
 import datetime
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -134,7 +135,7 @@ def _plain_spans(text: str) -> list[str]:
 def test_secret_spans_equal_plain_ones(spark):
     texts, documents = _documents(spark)
     named = documents.select("doc_id", text_key(F.col("text")).alias("key"))
-    found = {r.doc_id: r.spans for r in named.join(find_secrets(documents), "key", "left").collect()}
+    found = {r.doc_id: r.spans for r in named.join(find_secrets(documents, max_owners=2), "key", "left").collect()}
     spans = {i: [f"{s.kind}:{s.start}:{s.end}" for s in spans or []] for i, spans in found.items()}
     assert spans == {i: _plain_spans(text or "") for i, text in enumerate(texts)}
     assert all(s.live for s in found[0]) and not any(s.live for s in found[3])
@@ -143,7 +144,7 @@ def test_secret_spans_equal_plain_ones(spark):
 
 def test_only_live_secrets_are_masked(spark):
     texts, documents = _documents(spark)
-    masked = redact_secrets(documents)
+    masked = redact_secrets(documents, max_owners=2)
     assert masked.columns == documents.columns
     found = {r.doc_id: r.text for r in masked.collect()}
     assert found[0] == 'é [SECRET]" end' and found[7] == "[SECRET]"
@@ -160,6 +161,25 @@ def test_a_key_that_one_owner_repeats_stays_live(spark):
     assert not redact_secrets(documents).where(F.col("text").contains(key) | F.col("text").contains("a1B2")).count()
 
 
+def test_only_many_owners_make_an_example(spark):
+    # Made-up credentials, as above.
+    rows = [(f"key: {'a7' * 20}", f"owner {i}") for i in range(3)] + [(f"key: {'b8' * 20}", f"owner {i}") for i in range(10)]
+    documents = spark.createDataFrame(rows, "text string, source string")
+    found = redact_secrets(documents).groupBy("text").count().collect()
+    assert {(r.text, r["count"]) for r in found} == {("key: [SECRET]", 3), (f"key: {'b8' * 20}", 10)}
+
+
+def test_no_secret_is_written(spark):
+    # Made-up credentials, as above.
+    key = "AKIA" + "7QZX" * 5
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.rglob("*"))
+    find_secrets(spark.createDataFrame([(f"{key} password={key}", "a")], "text string, source string")).collect()
+    written = [path for path in set(folder.rglob("*")) - before if path.is_file()]
+    assert any(path.stat().st_size for path in written)
+    assert not any(key.encode() in path.read_bytes() for path in written)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda hour: datetime.datetime(2026, 9, 1) + datetime.timedelta(hours=hour)
     rows = [

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -62,6 +63,42 @@ def test_a_long_line_may_mention_a_notice(spark):
     assert [r.clean_text for r in found] == [article, _varied(12)]
 
 
+@pytest.mark.parametrize(
+    "lines",
+    [
+        ['"No," she said. "I don\'t know."', '"Why?" he asked. "You knew!"'],
+        ["See [1], [2], [3] and [4].", "As (Miller, 1999; Braun, 2004) show: yes."],
+        ["Prices: $1,200.50, $3,400.75, $9.99", "Up 5%, down 3%, up 12%."],
+        ["| a | b | c |", "| - | - | - |", "| 1 | 2 | 3 |"],
+        ["Name | Age | Town", "Ann | 31 | Bern", "Bob | 27 | Rome"],
+        ["> You wrote that it rained.", "> > It did.", "• milk and eggs"],
+        ["if (a == b && c != d) { i++; }", "----------", "* * *"],
+        ["Milk", "Two eggs", "Brown sugar", "Salt"],
+        ["We went home and read the news about the shop"],
+    ],
+)
+def test_ordinary_lines_pass(spark, lines):
+    text = "\n".join([*lines, _varied(12)])
+    report = spark.createDataFrame([(text,)], "text string").select(quality_report(F.col("text")).alias("r")).first().r
+    assert report.clean_text == text and report.kept and report.kept_share == 1
+
+
+@pytest.mark.parametrize(
+    "lines",
+    [
+        ["Home About Contact Login"], ["Home", "Products", "About us", "Contact"],
+        ["Startseite Über uns Kontakt Impressum"], ["Accueil À propos Contact Connexion"], ["Inicio Acerca Contacto Entrar"],
+        ["Home » News » Sport » Football"], ["Accept all cookies"], ["Wir verwenden Cookies. Alle Rechte vorbehalten."],
+        ["Nous utilisons des cookies. Tous droits réservés."], ["Utilizamos cookies. Todos los derechos reservados."],
+        ["word### other$$$ more*** words&&&"],
+    ],
+)
+def test_menus_notices_and_junk_fail(spark, lines):
+    text = "\n".join([*lines, _varied(12)])
+    report = spark.createDataFrame([(text,)], "text string").select(quality_report(F.col("text")).alias("r")).first().r
+    assert report.clean_text == _varied(12) and report.kept
+
+
 def test_kept_documents_lose_the_lines_that_fail(spark):
     text = f"{_varied(12)}\nHome | News | Sport | Shop | About"
     rows = [(0, text, len(text)), (1, "too short", 9), (2, None, None)]
@@ -85,6 +122,15 @@ def test_network_learns_and_scores_every_text(spark):
     assert fit([], np.zeros(0)).score(np.zeros(0, np.uint8), np.array([0, 0])).shape == (1,)
 
 
+@pytest.mark.parametrize("run", ["a", "=", " ", "aab"])
+def test_long_runs_take_little_time(vocabulary, run):
+    ranks = byte_pairs.read_ranks(vocabulary)
+    known = tiktoken.Encoding("known", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    text, start = run * (100_001 // len(run)), time.process_time()
+    assert np.frombuffer(byte_pairs.Encoder(ranks).encode(text), np.int32).tolist() == known.encode_ordinary(text)
+    assert time.process_time() - start < 10
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
