@@ -75,10 +75,15 @@ class Encoder:
         for token, rank in ranks.items():
             self._bytes[rank] = token
         self._pieces = regex.compile(pattern)
-        self._merge = _Memory(self._merge_pairs, remembered).__getitem__
-        self._apart = _Memory(self._stay_apart, remembered)
+        self._memories = [_Memory(f, remembered) for f in (self._merge_pairs, self._stay_apart, self._pack)]
+        self._merge, self._apart = self._memories[0].__getitem__, self._memories[1]
         # Packed ids take a fraction of the memory of lists, and the garbage collector skips them.
-        self._packed = _Memory(self._pack, remembered).__getitem__
+        self._packed = self._memories[2].__getitem__
+
+    def forget(self) -> None:
+        """Free the memory of results."""
+        for memory in self._memories:
+            memory.clear()
 
     def encode(self, text: str) -> bytes:
         """The token ids, packed as 32-bit integers."""
@@ -178,11 +183,14 @@ def encode_text(text: Column, ranks: Broadcast) -> Column:
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(ranks.value)
-        for texts in batches:
-            rows = [encoder.encode(value.as_py() or "") for value in texts]
-            bounds = np.cumsum([0, *map(len, rows)]) // 4
-            ids = np.frombuffer(b"".join(rows), dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
+        try:
+            for texts in batches:
+                rows = [encoder.encode(value.as_py() or "") for value in texts]
+                bounds = np.cumsum([0, *map(len, rows)]) // 4
+                ids = np.frombuffer(b"".join(rows), dtype=np.int32)
+                yield pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
+        finally:
+            encoder.forget()
 
     return F.arrow_udf(encode, "array<int>")(text)
 
