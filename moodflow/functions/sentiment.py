@@ -59,14 +59,19 @@ def sentences_with_length(text: Column) -> Column:
     )
 
 
-def sentence_tokens(sentence: Column) -> Column:
-    """Lower-case tokens of one sentence, in order.
+def lower_letters(text: Column) -> Column:
+    """Text in lower case, each letter lowered by itself.
 
-    Each letter is lowered by itself. ``lower`` alone makes two characters of a
-    dotted capital I and looks at the neighbours of a capital sigma.
+    ``lower`` alone makes two characters of a dotted capital I and looks at the
+    neighbours of a capital sigma.
     """
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
+
+
+def sentence_tokens(sentence: Column) -> Column:
+    """Lower-case tokens of one sentence, in order."""
     return F.coalesce(
-        F.regexp_extract_all(F.lower(F.translate(sentence, "\u0130\u03a3", "i\u03c3")), F.lit(TOKEN_PATTERN), 0),
+        F.regexp_extract_all(lower_letters(sentence), F.lit(TOKEN_PATTERN), 0),
         F.array().cast("array<string>"),
     )
 

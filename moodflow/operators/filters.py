@@ -86,6 +86,11 @@ def filter_arrival_range(docs: DataFrame, lo=None, hi=None) -> DataFrame:
     return docs.where(cond)
 
 
+def filter_existing_texts(docs: DataFrame, exclude: bool = False) -> DataFrame:
+    """Documents that have a stored text, an empty one too; with ``exclude`` those that have none."""
+    return docs.where(F.col("text").isNull() if exclude else F.col("text").isNotNull())
+
+
 # A selection larger than this is joined without a broadcast hint.
 MAX_BROADCAST_SELECTION = 10_000
 

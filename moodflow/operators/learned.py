@@ -53,8 +53,10 @@ def fit_classifier(training: DataFrame) -> PipelineModel:
     return build_pipeline().fit(training.select("text", "stored_label"))
 
 
-def predict_labels(model: PipelineModel, frame: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``predicted_label``; null or empty text is ``NOT_UNDERSTOOD``."""
+def predict_labels(model: PipelineModel | None, frame: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``predicted_label``; null or empty text, and any text without a model, is ``NOT_UNDERSTOOD``."""
+    if model is None:
+        return frame.withColumn("predicted_label", F.lit(S.NOT_UNDERSTOOD))
     indexer = model.stages[0]
     inference = PipelineModel(stages=model.stages[1:])
     original = frame.columns

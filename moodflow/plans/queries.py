@@ -8,20 +8,26 @@ return what they wrote, read back through Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 import hashlib
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from moodflow.operators import crawl, dedupe, learned, payloads, sampling, scoring, timing, upsert
+from moodflow.operators import crawl, dedupe, learned, payloads, relabel, sampling, scoring, timing, upsert
 from moodflow.operators import filters as FL
+from moodflow.plans import evaluation, topics
 from moodflow.plans import monitoring as M
 from moodflow.plans import panels as P
 from moodflow.plans import refresh as R
-from moodflow.session import new_work_dir, path_exists, shared_root
+from moodflow.session import new_work_dir, path_exists, path_stamp, shared_root
 from moodflow.sources import tables as TB
+from moodflow.sources.versions import write_whole
+from moodflow.streaming import documents as D
 from moodflow.streaming import jobs as J
 
+LOG = logging.getLogger(__name__)
+
 # The dashboard's saved controls.
 SLIDER_LO = "2026-09-08T00:00:00"
 SLIDER_HI = "2026-09-14T23:59:59.999"
@@ -129,11 +135,11 @@ def ingest_search_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish accepted posts as keyed JSON messages to a stream folder; count them on the way."""
     posts = payloads.trim_text(_accepted_posts(spark, base_dir))
     messages = payloads.assign_partition_keys(payloads.encode_payloads(posts), "post_id", SEARCH_SEED)
-    observed = messages.select("page_id", "post_id", "partition_key", "data").observe(
-        "accepted", F.count(F.lit(1)).alias("accepted_count")
-    )
+    accepted = Observation("accepted")
+    observed = messages.select("page_id", "post_id", "partition_key", "data").observe(accepted, F.count("*").alias("n"))
     target = new_work_dir(spark, "search-messages")
     observed.write.mode("append").parquet(target)
+    LOG.info("%d posts accepted and published", accepted.get["n"])
     return spark.read.parquet(target)
 
 
@@ -288,21 +294,12 @@ def write_backfill(scored: DataFrame, target: str) -> None:
 def export_result_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scored messages written as result documents into a ``sentiment*`` index folder."""
     scored = _scored(spark, base_dir).withColumn("data", payloads.message_text(F.col("data"), "raw"))
-    out = to_result_documents(scored)
+    out = D.to_result_documents(scored)
     root = new_work_dir(spark, "indices")
     out.write.mode("append").parquet(f"{root}/sentiments-export")
     return TB.read_index_folders(spark, root).select("data", "sentiment", "approximateArrivalTimestamp")
 
 
-def to_result_documents(scored: DataFrame) -> DataFrame:
-    """The result-document layout: stored text, (label, timing) struct, arrival in epoch ms."""
-    return scored.select(
-        "data",
-        F.struct(F.col("label").alias("_1"), F.col("inference_ms").alias("_2")).alias("sentiment"),
-        F.unix_millis("arrival_ts").alias("approximateArrivalTimestamp"),
-    )
-
-
 # Dashboard ---------------------------------------------------------------
 
 
@@ -329,6 +326,10 @@ def exclude_selected_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return FL.filter_selected_texts(docs, _selection(docs), exclude=True)
 
 
+def filter_existing_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FL.filter_existing_texts(_docs(spark, base_dir))
+
+
 def total_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.total_records(_docs(spark, base_dir))
 
@@ -443,8 +444,9 @@ def crawl_chain_positions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_dir(spark: SparkSession, base_dir: str) -> str:
-    """Where the classifier learned from ``base_dir``'s stored labels is saved."""
-    tag = hashlib.md5(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    """Where the classifier learned from ``base_dir``'s stored labels is saved; other labels, other folder."""
+    table = TB.table_path(base_dir, "sentiment_docs")
+    tag = hashlib.md5(f"{table} {path_stamp(spark, table)}".encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/moodflow/models/message-classifier-{tag}"
 
 
@@ -461,18 +463,49 @@ def _labelled_docs(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_message_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit on stored labels (hold-out excluded), save the model, label the hold-out."""
     docs = _labelled_docs(spark, base_dir)
-    model = learned.fit_classifier(docs.where(~F.col("holdout")))
-    path = model_dir(spark, base_dir)
-    learned.save_model(model, path)
+    _save_classifier(docs, model_dir(spark, base_dir))
     holdout = docs.where(F.col("holdout")).select("doc_id", "stored_label", "text")
-    return learned.predict_labels(learned.load_model(path), holdout).select("doc_id", "stored_label", "predicted_label")
+    return learned.predict_labels(_saved_model(spark, base_dir), holdout).select("doc_id", "stored_label", "predicted_label")
+
+
+def _save_classifier(docs: DataFrame, path: str) -> None:
+    training = docs.where(~F.col("holdout"))
+    if not training.isEmpty():
+        model = learned.fit_classifier(training)
+        write_whole(docs.sparkSession, path, lambda folder: learned.save_model(model, folder))
 
 
 def _saved_model(spark: SparkSession, base_dir: str):
+    """The saved classifier, trained now if there is none; None without labels to learn from."""
     path = model_dir(spark, base_dir)
     if not path_exists(spark, path):
-        train_message_classifier(spark, base_dir)
-    return learned.load_model(path)
+        _save_classifier(_labelled_docs(spark, base_dir), path)
+    return learned.load_model(path) if path_exists(spark, path) else None
+
+
+def compare_classifiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lexicon and learned classifier against the stored labels of documents kept out of training."""
+    holdout = _labelled_docs(spark, base_dir).where("holdout")
+    scored = scoring.score_text(holdout, _lexicon(spark, base_dir)).withColumnRenamed("label", "lexicon_label")
+    both = learned.predict_labels(_saved_model(spark, base_dir), scored).withColumnRenamed("predicted_label", "learned_label")
+    return evaluation.compare_labels(both, ("lexicon", "learned"))
+
+
+def lexicon_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How positive the stored documents are that hold each word, beside its lexicon weight."""
+    return evaluation.lexicon_evidence(_docs(spark, base_dir), _lexicon(spark, base_dir))
+
+
+def topic_sentiment_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels of search posts per tracked topic and day, each post counted once."""
+    return topics.topic_sentiment_by_day(_posts(spark, base_dir), _lexicon(spark, base_dir))
+
+
+def relabel_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Relabel all stored documents with the lexicon classifier into a new set of indices."""
+    target = new_work_dir(spark, "relabelled")
+    relabel.relabel_results(_docs(spark, base_dir), _lexicon(spark, base_dir), target)
+    return TB.result_documents(relabel.read_relabelled(spark, target)).drop("inference_ms")
 
 
 def classify_with_learned_model(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -71,6 +71,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/moodflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_stamp(spark: SparkSession, path: str) -> str:
+    """Size and time of change of a file or folder, which tell whether its content is still the same."""
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{files.getContentSummary(name).getLength()}-{files.getFileStatus(name).getModificationTime()}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in whatever store the path names."""
     name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.functions.sentiment import TOKEN_PATTERN
+from moodflow.functions.sentiment import TOKEN_PATTERN, lower_letters
 from moodflow.functions.text import trim_unicode
 from moodflow.schemas import (
     CORPUS_LINES,
@@ -199,7 +199,7 @@ def clean_lexicon(lexicon: DataFrame) -> DataFrame:
     Entries that no token can match (emoji, phrases with a space) are dropped;
     an entry listed twice with different weights keeps the largest.
     """
-    token = F.lower(trim_unicode(F.col("token")))
+    token = lower_letters(trim_unicode(F.col("token")))
     return (
         lexicon.select(token.alias("token"), F.col("weight").cast("int").alias("weight"))
         .where(F.col("token").rlike(r"\A" + TOKEN_PATTERN + r"\z"))

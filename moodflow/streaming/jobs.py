@@ -2,16 +2,12 @@
 
 The scoring stream is stateless (a projection), so each micro-batch scales
 with its own input, and the file sink's commit log makes every result row
-appear exactly once across restarts. Live panels keep only bounded state
-(counts per label) in the stream; panels over unbounded keys (texts) are
-recomputed from the results folder in ``foreachBatch``, so no per-text state
-accumulates in the stream.
+appear exactly once across restarts. Live label counts keep only bounded state
+in the stream; `moodflow.streaming.panels` has the panels over texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,8 +19,12 @@ from moodflow.operators.scoring import score_text
 from moodflow.schemas import STREAM_MESSAGES
 from moodflow.session import path_exists
 from moodflow.sources.tables import flatten_search_pages, message_layout
+from moodflow.sources.versions import VersionWriter, latest_version
 
 SCORED_COLUMNS = ("seq_no", "shard_id", "arrival_ts", "text", "score", "label", "inference_ms")
+RESULT_SCHEMA = (
+    "seq_no bigint, shard_id string, arrival_ts timestamp, text string, score double, label string, inference_ms bigint, arrival_date date"
+)
 VALID_ARRIVAL = "1970-01-01 00:00:00.001"
 
 
@@ -75,7 +75,7 @@ def start_scoring_stream(
 
 def read_scoring_results(spark: SparkSession, results_dir: str) -> DataFrame:
     """The results folder through its commit log, in the scored layout."""
-    return spark.read.parquet(results_dir).select(*SCORED_COLUMNS)
+    return spark.read.schema(RESULT_SCHEMA).parquet(results_dir).select(*SCORED_COLUMNS)
 
 
 def bounded_intake(records: DataFrame, start_at) -> DataFrame:
@@ -105,24 +105,20 @@ def label_count_panel(counts: DataFrame, size: int = 5) -> DataFrame:
     ).withColumn("total", F.max("total").over(Window.partitionBy())).where(F.col("is_other").isNotNull())
 
 
-def _overwrite(frame: DataFrame, target: str) -> None:
-    frame.write.mode("overwrite").parquet(target)
-
-
 def start_live_label_counts(records: DataFrame, lexicon: DataFrame, panel_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Per-label counts of the scoring stream, state bounded by the labels.
 
     A complete-mode aggregate holds at most two rows per label; each trigger
     replaces the panel table with its top five, Other and the total.
     """
+    panels = VersionWriter(records.sparkSession, panel_dir)
     scored = scored_messages(records, lexicon)
     counts = scored.groupBy(
         "label", F.coalesce(F.col("arrival_ts") >= F.lit(VALID_ARRIVAL).cast("timestamp"), F.lit(False)).alias("valid")
     ).count()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        ranked = label_count_panel(batch)
-        _overwrite(ranked, panel_dir)
+        panels.write_table(batch_id, label_count_panel(batch))
 
     return (
         counts.writeStream.outputMode("complete")
@@ -135,43 +131,17 @@ def start_live_label_counts(records: DataFrame, lexicon: DataFrame, panel_dir: s
 
 def read_panel(spark: SparkSession, panel_dir: str) -> DataFrame:
     """The panel table as the last trigger left it."""
-    return spark.read.parquet(panel_dir)
-
-
-def start_panel_stream(
-    scored_stream: DataFrame,
-    results_dir: str,
-    panel_dir: str,
-    checkpoint_dir: str,
-    panel: Callable[[DataFrame], DataFrame],
-) -> StreamingQuery:
-    """Append each batch to ``results_dir`` and recompute ``panel`` over all results.
-
-    A batch is written to its own folder named by batch id with overwrite, so
-    a replayed batch replaces its earlier attempt instead of doubling it.
-    """
-    spark = scored_stream.sparkSession
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{results_dir}/batch={batch_id}")
-        everything = spark.read.parquet(results_dir)
-        _overwrite(panel(everything), panel_dir)
-
-    return (
-        scored_stream.writeStream.foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return spark.read.parquet(latest_version(spark, panel_dir))
 
 
 def start_topic_sentiment_stream(pages: DataFrame, lexicon: DataFrame, panel_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Landed search pages to topic label counts in one stream (state: one row per label)."""
     posts = trim_text(original_topic_posts(flatten_search_pages(pages)))
     counts = score_text(posts, lexicon).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    panels = VersionWriter(pages.sparkSession, panel_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(top_with_other(batch, "label", "n", 5), panel_dir)
+        panels.write_table(batch_id, top_with_other(batch, "label", "n", 5))
 
     return (
         counts.writeStream.outputMode("complete")
@@ -208,6 +178,12 @@ def saved_start_at(spark: SparkSession, checkpoint_dir: str, start_at) -> str:
     return spark.read.parquet(path).select(F.timestamp_micros("micros").cast("string").alias("at")).first()["at"]
 
 
+def days_from(day: str) -> str:
+    """A path pattern for dates (YYYY-MM-DD) from ``day`` on."""
+    later = [f"{day[:at]}[{int(digit) + 1}-9]*" for at, digit in enumerate(day) if digit.isdigit() and digit != "9"]
+    return "{" + ",".join([day, *later]) + "}"
+
+
 def start_bounded_scoring_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -219,15 +195,16 @@ def start_bounded_scoring_stream(
 ) -> StreamingQuery:
     """The scoring stream over a landing folder, skipping records landed before ``start_at``.
 
-    The file source bounds each trigger by files; with landed files of at most
-    ``n`` records, ``max_files_per_trigger=k`` reads at most ``k * n`` records
-    per trigger. The landing-time filter reaches the Parquet scan, so backlog
-    row groups are skipped by their statistics.
+    The folder has one folder ``landed_date=YYYY-MM-DD`` for each day. Those of earlier days are
+    not even listed, however much they hold; of the first day, earlier records are filtered out.
+    The file source bounds each trigger by files: with landed files of at most ``n`` records,
+    ``max_files_per_trigger=k`` reads at most ``k * n`` records per trigger.
     """
     cutoff = saved_start_at(spark, checkpoint_dir, start_at)
     records = (
         spark.readStream.schema(STREAM_MESSAGES)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .parquet(landing_dir)
+        .option("recursiveFileLookup", "true")
+        .parquet(f"{landing_dir}/landed_date={days_from(cutoff[:10])}")
     )
     return start_scoring_stream(bounded_intake(records, cutoff), lexicon, results_dir, checkpoint_dir)

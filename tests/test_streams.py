@@ -5,6 +5,7 @@ All records here are made up for the tests.
 
 import datetime as dt
 import uuid
+from fnmatch import fnmatch
 from pathlib import Path
 
 import pytest
@@ -79,20 +80,34 @@ def test_stream_equals_batch_across_restarts(spark, lexicon, folder):
 
 def test_bounded_intake_skips_backlog_and_keeps_cutoff(spark, lexicon, folder):
     landing, results, checkpoint = folder("landing"), folder("results"), folder("checkpoint")
-    backlog = make_records(8, 0, day=1)
-    fresh = [make_records(10, 100 + 10 * k, day=16) for k in range(3)]
-    land(spark, backlog, landing)
-    for rows in fresh[:2]:
-        land(spark, rows, landing)
-    query = run(J.start_bounded_scoring_stream(spark, landing, lexicon, results, checkpoint, "2026-09-15 00:00:00", 1))
-    assert all(p["numInputRows"] <= 10 for p in query.recentProgress)
-    land(spark, fresh[2], landing)
+    # One file of hundreds of records from days before, and one of the first day from before the cut-off.
+    land(spark, make_records(500, 1000, day=9), f"{landing}/landed_date=2026-09-09")
+    land(spark, make_records(5, 0, day=15), f"{landing}/landed_date=2026-09-15")
+    fresh = [make_records(10, 100 + 10 * k, day=day) for k, day in enumerate((16, 21, 29))]
+    for rows, day in zip(fresh[:2], (16, 21), strict=True):
+        land(spark, rows, f"{landing}/landed_date=2026-09-{day}")
+    query = run(J.start_bounded_scoring_stream(spark, landing, lexicon, results, checkpoint, "2026-09-15 15:00:00", 1))
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [5, 10, 10]
+    land(spark, fresh[2], f"{landing}/landed_date=2026-09-29")
     # The restart passes no cut-off; the saved one applies.
     run(J.start_bounded_scoring_stream(spark, landing, lexicon, results, checkpoint, None, 1))
     got = sorted(tuple(r) for r in J.read_scoring_results(spark, results).collect())
     assert got == batch_result(spark, fresh[0] + fresh[1] + fresh[2], lexicon)
 
 
+def test_dates_from_a_day_on():
+    listed = J.days_from("2026-09-15")[1:-1].split(",")
+    days = [dt.date(2026, 1, 1) + dt.timedelta(n) for n in range(1500)] + [dt.date(1999, 12, 31), dt.date(2100, 1, 1)]
+    assert [any(fnmatch(str(day), pattern) for pattern in listed) for day in days] == [day >= dt.date(2026, 9, 15) for day in days]
+
+
+def test_no_records(spark, lexicon, folder):
+    landing, results, checkpoint = folder("landing"), folder("results"), folder("checkpoint")
+    land(spark, [], landing)
+    run(J.start_scoring_stream(spark.readStream.schema(STREAM_MESSAGES).parquet(landing), lexicon, results, checkpoint))
+    assert J.read_scoring_results(spark, results).count() == 0
+
+
 def brute_upsert(batches):
     table = {}
     for batch in batches:
