@@ -7,8 +7,14 @@ partition key or a bot text: the flood spreads over many positions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
+
+from moodflow.schemas import STREAM_MESSAGES
+from moodflow.session import path_exists
+from moodflow.sources.versions import write_whole
 
 
 def dedupe_redelivered_messages(records: DataFrame) -> DataFrame:
@@ -29,15 +35,40 @@ def dedupe_redelivered_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_redelivered_stream(records: DataFrame, horizon: str = "3 days") -> DataFrame:
-    """Streaming form: drop a position seen before within ``horizon`` of landing.
+def start_dedupe_stream(records: DataFrame, target: str, checkpoint_dir: str, horizon_days: int = 3) -> StreamingQuery:
+    """Append the first delivery of each stream position to ``target``; see `read_deduped`.
 
-    The watermark bounds the state to positions landed within the horizon;
-    a redelivery later than that would pass through again.
+    A trigger compares its records with those kept from the last ``horizon_days`` before them, found by
+    their landing day, so it reads a bounded part of the table. Redeliveries are dropped; a copy
+    that landed at the same time as the kept one may win by the tie rules and is kept as well.
     """
-    return records.withWatermark("landed_ts", horizon).dropDuplicatesWithinWatermark(
-        ["shard_id", "seq_no"]
-    )
+    spark = records.sparkSession
+
+    def keep_first(batch: DataFrame, batch_id: int) -> None:
+        first = dedupe_redelivered_messages(batch)
+        earliest = batch.agg(F.min("landed_ts")).first()[0]
+        if path_exists(spark, target) and earliest is not None:
+            since = F.date_sub(F.to_date(F.lit(earliest)), horizon_days)
+            kept = _read_kept(spark, target).where(F.col("landed_date") >= since)
+            kept = kept.groupBy("shard_id", "seq_no").agg(F.min("landed_ts").alias("kept_ts"))
+            first = first.join(kept, ["shard_id", "seq_no"], "left").where("kept_ts is null or landed_ts <= kept_ts")
+        rows = first.select(*STREAM_MESSAGES.fieldNames(), F.to_date("landed_ts").alias("landed_date"))
+        write_whole(spark, f"{target}/batch={batch_id}", lambda folder: rows.write.partitionBy("landed_date").parquet(folder))
+
+    return records.writeStream.foreachBatch(keep_first).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+
+
+def _read_kept(spark: SparkSession, target: str) -> DataFrame:
+    schema = StructType([*STREAM_MESSAGES.fields, StructField("batch", LongType()), StructField("landed_date", DateType())])
+    return spark.read.schema(schema).parquet(target)
+
+
+def read_deduped(spark: SparkSession, target: str) -> DataFrame:
+    """What `dedupe_redelivered_messages` gives for all records that a dedupe stream has read.
+
+    Ties across triggers, and redeliveries after the horizon, are settled here.
+    """
+    return dedupe_redelivered_messages(_read_kept(spark, target).drop("batch", "landed_date"))
 
 
 def dedupe_result_documents(docs: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodflow.functions.sentiment import LABELS
+from moodflow.operators import dedupe
 from moodflow.operators.filters import original_topic_posts
 from moodflow.operators.timing import lexicon_loader
 from moodflow.plans import panels as P
@@ -114,3 +115,18 @@ def test_live_panels_equal_batch_panels(spark, folder, follow, panel, options, n
         run(follow(spark.readStream.schema(schema).parquet(landing), target, checkpoint, **options))
     got, want = J.read_panel(spark, target), panel(spark.createDataFrame(rows, schema), **options)
     assert got.columns == want.columns and rows_of(got) == rows_of(want)
+
+
+def test_a_deduped_stream_equals_the_batch_result(spark, folder):
+    landing, target, checkpoint = folder("landing"), folder("deduped"), folder("checkpoint")
+    draw = random.Random(5)
+    at = lambda day: dt.datetime(2026, 9, day, draw.randrange(2))
+    rows = []
+    for day in (1, 1, 3, 4, 20):  # ties across triggers, redeliveries within three days and long after
+        part = [(draw.randrange(40), f"shard-{draw.randrange(2)}", "abcde", draw.choice(PAYLOADS), draw.choice([None, at(1), at(2)]), at(day)) for _ in range(60)]
+        rows += part + part[:5]
+        spark.createDataFrame(part + part[:5], STREAM_MESSAGES).coalesce(1).write.mode("append").parquet(landing)
+        run(dedupe.start_dedupe_stream(spark.readStream.schema(STREAM_MESSAGES).parquet(landing), target, checkpoint))
+    found = dedupe.read_deduped(spark, target)
+    assert rows_of(found) == rows_of(dedupe.dedupe_redelivered_messages(spark.createDataFrame(rows, STREAM_MESSAGES)))
+    assert spark.read.parquet(target).where("batch > 1 and batch < 4 and landed_date > '2026-09-01'").count() < 60
