@@ -103,6 +103,20 @@ def token_class(tokens: Column, lexicon: Column) -> Column:
     ).cast("int")
 
 
+def opinion_words(tokens: Column, lexicon: Column) -> Column:
+    """``array<struct<word, weight>>``: the tokens that add to a sentence's class, with the sign they add with.
+
+    ``tokens`` should be a column of its own, as it is read for every token.
+    """
+    negations = F.array(*[F.lit(w) for w in NEGATIONS])
+
+    def weighed(token: Column, place: Column) -> Column:
+        sign = F.when(F.array_contains(negations, F.get(tokens, place - 1)), -1).otherwise(1)
+        return F.struct(token.alias("word"), (F.try_element_at(lexicon, token) * sign).alias("weight"))
+
+    return F.filter(F.transform(tokens, weighed), lambda found: found["weight"] != 0)
+
+
 def classify_sentence(sentence: Column, lexicon: Column) -> Column:
     """Lexicon class 0..4 of one sentence."""
     return token_class(sentence_tokens(sentence), lexicon)

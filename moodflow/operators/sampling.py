@@ -56,14 +56,15 @@ def draw_indices(spark: SparkSession, n: int, population: int, seed: str) -> Dat
     return draws.withColumn("idx", seeded_hash(seed, F.col("draw")) % F.lit(population))
 
 
-def sample_with_replacement(lines: DataFrame, n: int, seed: str, order_col: str = "line_id") -> DataFrame:
+def sample_with_replacement(lines: DataFrame, n: int | None, seed: str, order_col: str = "line_id") -> DataFrame:
     """``n`` independent uniform draws of rows, with replacement, by seeded hash.
 
-    The corpus size is one scalar count; draws and lines meet in an equi-join
-    on the dense index, which spreads evenly because draws are uniform.
+    Without ``n`` there are as many draws as rows. Only ids are sorted and
+    indexed; the drawn rows join their texts last, by ``order_col``. Draws meet
+    ids in an equi-join on the dense index, which spreads evenly because draws
+    are uniform.
     """
-    spark = lines.sparkSession
-    indexed = dense_index(lines, order_col)
-    population = lines.count()
-    draws = draw_indices(spark, n, population, seed)
-    return draws.join(indexed, "idx").drop("idx")
+    ids = dense_index(lines.select(order_col), order_col)
+    population = ids.count()
+    draws = draw_indices(lines.sparkSession, population if n is None else n, population, seed)
+    return draws.join(ids, "idx").drop("idx").join(lines, order_col)

@@ -14,9 +14,9 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.operators import crawl, dedupe, learned, payloads, relabel, sampling, scoring, timing, upsert
+from moodflow.operators import crawl, dedupe, learned, payloads, relabel, sampling, scoring, search, timing, upsert
 from moodflow.operators import filters as FL
-from moodflow.plans import evaluation, topics
+from moodflow.plans import evaluation, topics, trends
 from moodflow.plans import monitoring as M
 from moodflow.plans import panels as P
 from moodflow.plans import refresh as R
@@ -42,6 +42,9 @@ REPLAY_SEED = "replay"
 SAMPLE_DRAWS = 10_000
 SEARCH_LANG = "en"
 
+# What people typed into the dashboard's search box.
+SAVED_SEARCHES = ("slow battery", "#GenAI inference", "TRÈS rapide")
+
 
 # Inputs -----------------------------------------------------------------
 
@@ -151,8 +154,7 @@ def sample_with_replacement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def replay_corpus_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Draw as many lines as the corpus holds, keep ASCII, encode, key and publish."""
-    corpus = _corpus(spark, base_dir)
-    draws = sampling.sample_with_replacement(corpus, corpus.count(), REPLAY_SEED)
+    draws = sampling.sample_with_replacement(_corpus(spark, base_dir), None, REPLAY_SEED)
     messages = payloads.assign_partition_keys(
         payloads.encode_payloads(payloads.strip_non_ascii(draws)), "draw", REPLAY_SEED
     ).select("draw", "line_id", "partition_key", "data")
@@ -443,11 +445,15 @@ def crawl_chain_positions(spark: SparkSession, base_dir: str) -> DataFrame:
 # Learned classifier -------------------------------------------------------
 
 
+def _docs_tag(spark: SparkSession, base_dir: str) -> str:
+    """Names the stored documents as they are now, for what is derived from them and reused."""
+    table = TB.table_path(base_dir, "sentiment_docs")
+    return hashlib.md5(f"{table} {path_stamp(spark, table)}".encode()).hexdigest()[:12]
+
+
 def model_dir(spark: SparkSession, base_dir: str) -> str:
     """Where the classifier learned from ``base_dir``'s stored labels is saved; other labels, other folder."""
-    table = TB.table_path(base_dir, "sentiment_docs")
-    tag = hashlib.md5(f"{table} {path_stamp(spark, table)}".encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/moodflow/models/message-classifier-{tag}"
+    return f"{shared_root(spark)}/moodflow/models/message-classifier-{_docs_tag(spark, base_dir)}"
 
 
 def _labelled_docs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -501,6 +507,43 @@ def topic_sentiment_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return topics.topic_sentiment_by_day(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
+def rising_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hashtags and mentions that rise from day to day, to find terms worth tracking."""
+    return trends.rising_hashtags(_posts(spark, base_dir))
+
+
+def explain_mood_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The opinion words behind each day's change of mood on the message stream."""
+    scored = _records(spark, base_dir).where(F.col("arrival_ts") >= F.lit(J.VALID_ARRIVAL).cast("timestamp"))
+    messages = scored.select(F.to_date("arrival_ts").alias("day"), payloads.message_text(F.col("data"), "json").alias("text"))
+    return trends.explain_mood_changes(messages, _lexicon(spark, base_dir))
+
+
+def label_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels that the stream gets today beside the stored ones, per day, to spot a drifting model or feed."""
+    texts = _records(spark, base_dir).select("landed_ts", payloads.message_text(F.col("data"), "json").alias("text"))
+    return trends.label_drift_by_day(scoring.score_text(texts, _lexicon(spark, base_dir)), _docs(spark, base_dir))
+
+
+def crawl_usage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each day's search requests brought."""
+    return trends.crawl_usage_report(TB.read_table(spark, base_dir, "search_pages"), SEARCH_LANG)
+
+
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bad payloads per landing day and reason, to watch the producers."""
+    _, bad = payloads.quarantine_bad_payloads(_records(spark, base_dir))
+    return bad.groupBy(F.to_date("landed_ts").alias("day"), "reason").agg(F.count("*").alias("n"))
+
+
+def search_stored_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored messages that fit the saved searches best. The index is saved and serves later searches."""
+    index = f"{shared_root(spark)}/moodflow/search/messages-{_docs_tag(spark, base_dir)}"
+    if not path_exists(spark, index):
+        search.save_index(_docs(spark, base_dir), index)
+    return search.search(spark, index, SAVED_SEARCHES)
+
+
 def relabel_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Relabel all stored documents with the lexicon classifier into a new set of indices."""
     target = new_work_dir(spark, "relabelled")
