@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from moodflow.llm import words as W
 
 STEP = 8
-#: Labelled rows used for training at most; they are read by the Spark driver.
+#: Labelled rows used for training at most, and their size; they are read by the Spark driver.
 MAX_TRAINING_ROWS = 3000
+MAX_TRAINING_BYTES = 64_000_000
 
 _DIMENSIONS, _FILTERS = 8, 16
 
@@ -122,16 +123,22 @@ def fit(texts: list[bytes], labels: np.ndarray, rounds: int = 20, batch: int = 3
 
 
 def train_quality_network(
-    labelled: DataFrame, text_column: str = "text", label_column: str = "label", max_rows: int = MAX_TRAINING_ROWS
-) -> ByteNetwork:
-    """Train on at most `max_rows` labelled rows, chosen by a hash of the text.
-
-    Rows with a null text or label are left out. Without any labelled row the
-    network is untrained and its scores mean nothing.
+    labelled: DataFrame, text_column: str = "text", label_column: str = "label",
+    max_rows: int = MAX_TRAINING_ROWS, max_bytes: int = MAX_TRAINING_BYTES,
+) -> ByteNetwork:
+    """Train on at most `max_rows` labelled rows of `max_bytes` in all, chosen by a hash of the text.
+
+    Rows with a null text or label are left out, and so are texts that alone take more
+    than a sixteenth of the bytes. Without any labelled row the network is untrained
+    and its scores mean nothing.
     """
     rows = labelled.select(text_column, F.col(label_column).cast("int")).dropna()
+    size = F.octet_length(text_column)
     order = F.xxhash64(F.lit("training"), F.col(text_column))
-    found = rows.orderBy(order).limit(max_rows).collect()
+    usable = rows.where(size <= max_bytes // 16)
+    sizes = usable.select(order.alias("order"), size.alias("size")).orderBy("order").limit(max_rows).collect()
+    fitting = int((np.cumsum([row.size for row in sizes]) <= max_bytes).sum())
+    found = usable.orderBy(order).limit(fitting).collect()
     return fit([text.encode() for text, _ in found], np.array([label for _, label in found], dtype=np.float32))
 
 

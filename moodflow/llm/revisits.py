@@ -74,9 +74,10 @@ def _same_tag(a: Column, b: Column) -> Column:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Every revisit record with the page that it stands for.
 
-    `records` has record_id (unique), url, captured_at, status, headers (map) and
+    `records` has record_id, url, captured_at, status, headers (map) and
     body; a record of status 304 is a revisit, one of status 200 a full response,
-    and all others are left out, as are records without id, URL or time.
+    and all others are left out, as are records without id, URL or time. Ids are
+    unique, but a record may occur repeatedly and then counts once.
 
     Returns record_id, url (canonical), response_id, outcome, headers and body.
     Outcomes: ``resolved``; ``no response`` (none is earlier); ``changed`` (the
@@ -85,11 +86,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     usable = records.where("status in (200, 304)").dropna(subset=["record_id", "url", "captured_at"])
     usable = usable.select("record_id", canonical_url(F.col("url")).alias("url"), "captured_at", "headers", "body", (F.col("status") == 304).alias("is_revisit"))
-    found = latest_responses(usable)
+    found = latest_responses(usable).dropDuplicates(["record_id"])
     revisits = usable.where("is_revisit").select("record_id", "url", _lower_names(F.col("headers")).alias("new"))
     responses = usable.where("not is_revisit").select(
         F.col("record_id").alias("response_id"), _lower_names(F.col("headers")).alias("old"), "body"
     )
+    # Repeated rows go after the shuffle that the joins need anyway.
+    revisits, responses = revisits.dropDuplicates(["record_id"]), responses.dropDuplicates(["response_id"])
     pairs = revisits.join(found, "record_id").join(responses, "response_id", "left")
     agree = F.coalesce(
         _same_tag(F.col("new")["etag"], F.col("old")["etag"]),

@@ -1,6 +1,7 @@
 """URL rules, shards, licenses, secrets and revisits on small, made-up tables."""
 
 import datetime
+import random
 import re
 from collections import Counter
 from pathlib import Path
@@ -87,6 +88,38 @@ def test_licenses_are_found_by_their_notices(spark):
     assert find_licenses(documents, notice_table(spark).limit(0)).count() == 0
 
 
+def _plain_shingles(text):
+    words = [word for word in re.split("[^a-z0-9]+", (text or "").lower()) if word]
+    return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+
+def test_each_notice_is_found_where_a_plain_search_finds_it(spark):
+    notices = {
+        "A": "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu",
+        "B": "one two three four five six seven eight nine ten eleven twelve thirteen",
+    }
+    draw = random.Random(6)
+    texts = [None, "", "alpha beta gamma"]
+    for _ in range(60):
+        words = draw.choice(list(notices.values())).split()
+        for _ in range(draw.randrange(3)):
+            words[draw.randrange(len(words))] = draw.choice(["changed", "", "ALPHA"])
+        filler = draw.choices(["some", "other", "words", "of", "text"], k=draw.randrange(40))
+        texts.append(" ".join([*filler, *words, *filler]))
+    expected = set()
+    for i, text in enumerate(texts):
+        for license, notice in notices.items():
+            wanted = set(_plain_shingles(notice))
+            share = len(wanted & set(_plain_shingles(text))) / len(wanted)
+            if share >= 0.6:
+                expected.add((i, license, round(share, 9)))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    templates = spark.createDataFrame(list(notices.items()), "license string, notice string")
+    found = find_licenses(documents, templates, min_containment=0.6).collect()
+    assert {(r.doc_id, r.license, round(r.containment, 9)) for r in found} == expected
+    assert 0 < len(expected) < 60
+
+
 def test_common_notices_and_full_texts_name_one_license(spark):
     gnu = (
         "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the "
@@ -201,3 +234,34 @@ def test_revisits_take_the_latest_earlier_response(spark):
         6: ("no response", None, None), 7: ("unproven", 2, None), 8: ("no response", None, None),
     }
     assert found[3].headers == {"etag": 'W/"1"', "content-length": "3", "age": "9"}
+
+
+def test_revisits_equal_a_plain_search(spark):
+    draw = random.Random(7)
+    start = datetime.datetime(2026, 9, 1)
+    rows = []
+    for i in range(500):
+        # One page is captured all the time.
+        url = f"http://{draw.choice('aaabcd')}.example/"
+        at = start + datetime.timedelta(minutes=30 * draw.randrange(300))
+        headers = draw.choice([{"etag": f'"{draw.randrange(2)}"'}, {"last-modified": f"day {draw.randrange(2)}"}, {}, None])
+        status = draw.choice([200, 304, 304, 404])
+        rows.append((i, url, at, status, headers, f"body {i}" if status == 200 else None))
+    expected = {}
+    for i, url, at, status, headers, _ in rows:
+        if status != 304:
+            continue
+        earlier = [(r[2], r[0]) for r in rows if r[3] == 200 and r[1] == url and r[2] < at]
+        if not earlier:
+            expected[i] = ("no response", None, None)
+            continue
+        found = rows[max(earlier)[1]]
+        new, old = headers or {}, found[4] or {}
+        same = [new[name] == old[name] for name in ("etag", "last-modified") if name in new and name in old]
+        outcome = ("resolved" if same[0] else "changed") if same else "unproven"
+        expected[i] = (outcome, found[0], found[5] if outcome == "resolved" else None)
+    schema = "record_id int, url string, captured_at timestamp, status int, headers map<string,string>, body string"
+    # Every fifth record occurs twice.
+    found = resolve_revisits(spark.createDataFrame([*rows, *rows[::5]], schema)).collect()
+    assert {r.record_id: (r.outcome, r.response_id, r.body) for r in found} == expected
+    assert len(found) == len(expected)

@@ -1,5 +1,6 @@
 """Quality rules, quality network and byte pair encoding on small, made-up texts."""
 
+import math
 import os
 import random
 import re
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_good_documents
 from moodflow.llm import byte_pairs
-from moodflow.llm.byte_network import fit, network_score, train_quality_network
+from moodflow.llm.byte_network import STEP, ByteNetwork, fit, network_score, train_quality_network
 from moodflow.llm.quality_rules import quality_report
 
 PROSE = "The river rose in spring and the mill had to stop for days.\nNobody minded, as there was much else to do.\n"
@@ -122,6 +123,38 @@ def test_network_learns_and_scores_every_text(spark):
     assert fit([], np.zeros(0)).score(np.zeros(0, np.uint8), np.array([0, 0])).shape == (1,)
 
 
+def _plain_score(text: bytes, network: ByteNetwork) -> float:
+    """Filter by filter and chunk by chunk, the largest value of each filter combined."""
+    total = float(network.bias[0])
+    for i, weight in enumerate(network.output):
+        best = 0.0
+        for start in range(0, len(text), STEP):
+            chunk = text[start : start + 2 * STEP].ljust(2 * STEP, b"\0")
+            halves = [np.concatenate([network.letters[b] for b in chunk[k : k + STEP]]) for k in (0, STEP)]
+            best = max(best, float(halves[0] @ network.left[:, i] + halves[1] @ network.right[:, i] + network.offset[i]))
+        total += best * float(weight)
+    return 1 / (1 + math.exp(-total))
+
+
+def test_scores_equal_a_plain_pass_over_all_chunks(spark):
+    draw = random.Random(9)
+    texts = ["", "a", "12345678", "123456789", "é" * 40, "end matters " * 30 + "!!!"] + ["".join(draw.choices("abc #\n", k=k)) for k in range(1, 90, 7)]
+    network = fit([text.encode() for text in texts], np.arange(len(texts)) % 2.0, rounds=3)
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string").repartition(3)
+    found = {r.id: r.s for r in frame.select("id", network_score(F.col("text"), network).alias("s")).collect()}
+    assert found == {i: pytest.approx(_plain_score(text.encode(), network), abs=1e-4) for i, text in enumerate(texts)}
+
+
+def test_training_reads_a_bounded_number_of_bytes(spark):
+    rows = [("good words " * 5 + str(i), 1) for i in range(40)] + [("x" * 10_000, 0)]
+    labelled = spark.createDataFrame(rows, "text string, label int")
+    few = train_quality_network(labelled, max_bytes=1600)
+    order = labelled.where("label = 1").orderBy(F.xxhash64(F.lit("training"), "text")).collect()
+    sizes = np.cumsum([len(r.text) for r in order])
+    same = fit([r.text.encode() for r in order[: int((sizes <= 1600).sum())]], np.ones(int((sizes <= 1600).sum()), np.float32))
+    assert np.array_equal(few.letters, same.letters) and 0 < (sizes <= 1600).sum() < 40
+
+
 @pytest.mark.parametrize("run", ["a", "=", " ", "aab"])
 def test_long_runs_take_little_time(vocabulary, run):
     ranks = byte_pairs.read_ranks(vocabulary)
