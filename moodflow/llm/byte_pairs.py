@@ -36,8 +36,8 @@ LEAF_BYTES = 6
 LEVELS = 3
 #: From so many bytes on, the pair to merge next comes from a heap.
 HEAP_BYTES = 100
-#: Pieces whose tokens a task remembers, and the longest of them: together about 100 MB.
-REMEMBERED_PIECES = 250_000
+#: Pieces whose tokens a task remembers, and the longest of them: together about 40 MB.
+REMEMBERED_PIECES = 100_000
 REMEMBERED_LENGTH = 64
 
 

@@ -28,6 +28,8 @@ from moodflow.llm.spans import cut_spans
 
 PHRASE_WORDS = 10
 BLOCK_WORDS = 5_000_000
+#: Bytes of text that share an index. All phrases are looked up in each.
+SHARD_BYTES = 1 << 19
 
 _HITS_TYPE = (
     "struct<n_words:long, n_hit:long, items:array<string>, ranges:array<long>, "
@@ -133,7 +135,7 @@ def _items_by_text(text: np.ndarray, phrase: np.ndarray, phrases: Phrases, n_tex
 def _search(phrases: Phrases, texts: pa.Array, earlier: pa.Array | None = None) -> pa.Array:
     before = earlier.to_pylist() if earlier is not None else None
     out = []
-    for row, data, bounds in W.slices(texts):
+    for row, data, bounds in W.slices(texts, SHARD_BYTES):
         words = W.find_words(data, bounds, W.ALPHANUMERIC)
         first = words.first
         start, length, phrase = _occurrences(W.hash_words(data, words), first, phrases)

@@ -18,8 +18,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text handled at once; a longer text is handled alone.
-SLICE_BYTES = 1 << 20
+#: Bytes of text handled at once; a longer text is handled alone. Arrays over a slice take about
+#: 50 times as much in all.
+SLICE_BYTES = 1 << 18
 
 _POWER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_POWER), -1, 1 << 64))
