@@ -175,32 +175,50 @@ def share_ranks(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(read_ranks(path))
 
 
-def encode_text(text: Column, ranks: Broadcast) -> Column:
-    """Token ids (array of int) of each text; null and empty texts have none.
+def _encode_all(encoder: Encoder, texts: pa.Array) -> pa.ListArray:
+    rows = [encoder.encode(value.as_py() or "") for value in texts]
+    bounds = np.cumsum([0, *map(len, rows)]) // 4
+    ids = np.frombuffer(b"".join(rows), dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
+
+
+def _decode_all(encoder: Encoder, rows: pa.Array) -> pa.Array:
+    return pa.array((encoder.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in rows), pa.binary())
 
-    Each task has an encoder of its own, whose memory is free when the task ends.
-    """
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _in_tasks(work: Callable[[Encoder, pa.Array], pa.Array], returns: str, column: Column, ranks: Broadcast) -> Column:
+    """Apply `work` to a column. Each task has an encoder of its own, whose memory is free when the task ends."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(ranks.value)
         try:
-            for texts in batches:
-                rows = [encoder.encode(value.as_py() or "") for value in texts]
-                bounds = np.cumsum([0, *map(len, rows)]) // 4
-                ids = np.frombuffer(b"".join(rows), dtype=np.int32)
-                yield pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
+            for batch in batches:
+                yield work(encoder, batch)
         finally:
             encoder.forget()
 
-    return F.arrow_udf(encode, "array<int>")(text)
+    return F.arrow_udf(run, returns)(column)
+
+
+def encode_text(text: Column, ranks: Broadcast) -> Column:
+    """Token ids (array of int) of each text; null and empty texts have none."""
+    return _in_tasks(_encode_all, "array<int>", text, ranks)
 
 
 def decode_ids(ids: Column, ranks: Broadcast) -> Column:
     """The bytes that token ids stand for; null and empty arrays give no bytes."""
+    return _in_tasks(_decode_all, "binary", ids, ranks)
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(ranks.value)
-        for rows in batches:
-            yield pa.array([encoder.decode(row.values.to_numpy() if row.is_valid else []) for row in rows], pa.binary())
 
-    return F.arrow_udf(decode, "binary")(ids)
+def round_trip(text: Column, ranks: Broadcast) -> Column:
+    """Each text encoded and decoded again: a struct of `ids` and `bytes`.
+
+    The same as `encode_text` and then `decode_ids`, but a task needs only one
+    Python worker and sends the ids once.
+    """
+
+    def both(encoder: Encoder, texts: pa.Array) -> pa.Array:
+        ids = _encode_all(encoder, texts)
+        return pa.StructArray.from_arrays([ids, _decode_all(encoder, ids)], ["ids", "bytes"])
+
+    return _in_tasks(both, "ids array<int>, bytes binary", text, ranks)

@@ -110,9 +110,8 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Encode texts with a vocabulary file, decode the ids, and return counts and digests by doc_id."""
     ranks = byte_pairs.share_ranks(documents.sparkSession, vocabulary)
-    encoded = documents.select("doc_id", byte_pairs.encode_text(F.col("text"), ranks).alias("ids"))
-    decoded = encoded.withColumn("bytes", byte_pairs.decode_ids(F.col("ids"), ranks))
-    return decoded.select(
+    coded = documents.select("doc_id", byte_pairs.round_trip(F.col("text"), ranks).alias("x"))
+    return coded.select("doc_id", "x.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"),
@@ -122,9 +121,9 @@ def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:
 def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Token ids of texts by doc_id, and whether they decode to the text again."""
     ranks = byte_pairs.share_ranks(documents.sparkSession, vocabulary)
-    encoded = documents.select("doc_id", "text", byte_pairs.encode_text(F.col("text"), ranks).alias("ids"))
-    same = byte_pairs.decode_ids(F.col("ids"), ranks) == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("exact"))
+    coded = documents.select("doc_id", "text", byte_pairs.round_trip(F.col("text"), ranks).alias("x"))
+    same = F.col("x.bytes") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    return coded.select("doc_id", F.size("x.ids").cast("long").alias("n_tokens"), "x.ids", same.alias("exact"))
 
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -182,3 +182,5 @@ def test_tokens_equal_those_of_a_known_encoder(spark, vocabulary):
     found = encoded.select("id", "ids", byte_pairs.decode_ids(F.col("ids"), shared).alias("bytes")).collect()
     assert {r.id: r.ids for r in found} == {i: known.encode_ordinary(t or "") for i, t in enumerate(texts)}
     assert {r.id: bytes(r.bytes) for r in found} == {i: (t or "").encode() for i, t in enumerate(texts)}
+    both = rows.select("id", byte_pairs.round_trip(F.col("text"), shared).alias("x")).select("id", "x.*")
+    assert sorted(both.collect()) == sorted(found)
