@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.operators import crawl, dedupe, learned, payloads, relabel, sampling, scoring, search, timing, upsert
+from moodflow.operators import crawl, dedupe, learned, learned_lexicon, payloads, relabel, sampling, scoring, search, timing, upsert
 from moodflow.operators import filters as FL
 from moodflow.plans import evaluation, topics, trends
 from moodflow.plans import monitoring as M
@@ -497,6 +497,15 @@ def compare_classifiers(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluation.compare_labels(both, ("lexicon", "learned"))
 
 
+def learn_lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word weights learned from the stored labels (hold-out excluded), saved for scoring jobs to use as their lexicon."""
+    path = f"{shared_root(spark)}/moodflow/lexicons/learned-{_docs_tag(spark, base_dir)}"
+    if not path_exists(spark, path):
+        learnt = learned_lexicon.learn_lexicon(_labelled_docs(spark, base_dir).where("not holdout"), _lexicon(spark, base_dir))
+        write_whole(spark, path, lambda folder: learnt.write.parquet(folder))
+    return spark.read.parquet(path)
+
+
 def lexicon_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
     """How positive the stored documents are that hold each word, beside its lexicon weight."""
     return evaluation.lexicon_evidence(_docs(spark, base_dir), _lexicon(spark, base_dir))
