@@ -10,10 +10,12 @@ so its size is bounded whatever the corpus.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ MODEL_WORDS = 200_000
 LONGEST = 5
 #: Occurrences that every language is given of every word and run.
 SMOOTHING = 0.5
+#: Bytes of words cut into runs at once.
+WORD_BYTES = 1 << 16
 
 _AT_START, _AT_END = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x27D4EB2F165667C5)
 
@@ -39,10 +43,20 @@ class Table(NamedTuple):
     scores: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, languages: np.ndarray, counts: np.ndarray, n_languages: int) -> Table:
-        known, place = np.unique(keys, return_inverse=True)
+    def of(cls, parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], n_languages: int) -> Table:
+        """From parts with keys, their languages and counts.
+
+        Each part is summed before the next is made, since its keys repeat many times.
+        """
+        sums = []
+        for keys, languages, counts in parts:
+            known, place = np.unique(keys, return_inverse=True)
+            total = np.bincount(place * n_languages + languages, counts, len(known) * n_languages)
+            sums.append((known, total.reshape(-1, n_languages)))
+        known = np.unique(np.concatenate([np.zeros(0, np.uint64), *[keys for keys, _ in sums]]))
         total = np.full((len(known), n_languages), SMOOTHING)
-        np.add.at(total, (place, languages), counts)
+        for keys, counts in sums:
+            total[np.searchsorted(known, keys)] += counts
         return cls(known, np.log(total / total.sum(axis=0)).astype(np.float32))
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,25 +93,35 @@ def _runs(data: np.ndarray, start: np.ndarray, end: np.ndarray, length: int) ->
 
 def build_model(counts: list[tuple[str, str, int]]) -> LanguageModel:
     """A model from languages, words and their counts."""
-    totals: dict[str, int] = {}
-    for language, _, n in counts:
-        totals[language] = totals.get(language, 0) + n
-    languages = sorted(totals, key=lambda language: (-totals[language], language))
-    number = {language: i for i, language in enumerate(languages)}
-    owner = np.array([number[language] for language, _, _ in counts], dtype=np.int64)
-    times = np.array([n for _, _, n in counts], dtype=np.float64)
-    spelled = [word.encode() for _, word, _ in counts]
-    data = np.frombuffer(b"".join(spelled), np.uint8)
-    sizes = np.array([len(word) for word in spelled], dtype=np.int64)
-    end = np.cumsum(sizes)
-    start = end - sizes
-    words = Table.of(W.hash_words(data, W.Words(start, end, None)), owner, times, len(languages))
-    runs = []
-    for length in range(1, LONGEST + 1):
-        keys, word = _runs(data, start, end, length)
-        # An unknown word is a rare one, so frequent words must not rule the runs.
-        runs.append(Table.of(keys, owner[word], np.log1p(times[word]), len(languages)))
-    return LanguageModel(languages, words, runs)
+    columns = zip(*counts, strict=True) if counts else ([], [], [])
+    kinds = (pa.string(), pa.string(), pa.int64())
+    return model_of_table(pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["lang", "term", "n"]))
+
+
+def model_of_table(counts: pa.Table) -> LanguageModel:
+    """A model from the columns lang, term and n.
+
+    The words are cut into runs a slice at a time, as all their runs together take far more room than the model.
+    """
+    order = [("n_sum", "descending"), ("lang", "ascending")]
+    languages = counts.group_by("lang").aggregate([("n", "sum")]).sort_by(order)["lang"]
+    owner = pc.index_in(counts["lang"], value_set=languages).to_numpy()
+    times = counts["n"].to_numpy().astype(np.float64)
+    terms = pa.concat_arrays(counts["term"].chunks) if len(counts) else pa.array([], pa.string())
+
+    def words() -> Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for row, data, bounds in W.slices(terms, WORD_BYTES):
+            own = slice(row, row + len(bounds) - 1)
+            yield W.hash_words(data, W.Words(bounds[:-1], bounds[1:], None)), owner[own], times[own]
+
+    def runs(length: int) -> Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for row, data, bounds in W.slices(terms, WORD_BYTES):
+            keys, word = _runs(data, bounds[:-1], bounds[1:], length)
+            # An unknown word is a rare one, so frequent words must not rule the runs.
+            yield keys, owner[row + word], np.log1p(times[row + word])
+
+    tables = [Table.of(runs(length), len(languages)) for length in range(1, LONGEST + 1)]
+    return LanguageModel(languages.to_pylist(), Table.of(words(), len(languages)), tables)
 
 
 def train_language_model(
@@ -115,7 +139,7 @@ def train_language_model(
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "term")
     frequent = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= share)
     kept = counts.join(frequent.select("term").distinct(), "term", "left_semi")
-    return build_model([tuple(row) for row in kept.select("lang", "term", "n").collect()])
+    return model_of_table(kept.select("lang", "term", "n").toArrow())
 
 
 def _word_scores(model: LanguageModel, data: np.ndarray, words: W.Words) -> np.ndarray:

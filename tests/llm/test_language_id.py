@@ -1,5 +1,8 @@
 """Languages are told apart by known words, then by ever shorter runs of characters."""
 
+import itertools
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -57,6 +60,18 @@ def test_word_scores_equal_a_plain_version():
     assert np.allclose(found, [plain_scores(COUNTS, model.languages, word) for word in text.split()], atol=1e-5)
 
 
+def test_building_a_model_takes_little_memory():
+    # Made-up words of 25 letters.
+    made_up = itertools.islice(itertools.product("abcdefghij", repeat=5), 80_000)
+    counts = [(lang, "longwords" * 2 + "ab" + "".join(letters), 1) for letters, lang in zip(made_up, itertools.cycle(["en", "de"]))]
+    tracemalloc.start()
+    model = L.build_model(counts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.words.keys) == len(counts)
+    assert peak < 80e6
+
+
 def test_model_of_labelled_rows_and_odd_texts(spark):
     schema = "score string, lang string, text string"
     labelled = [("x", "en", "The house, the thing; the end"), ("x", "de", "Der Hund und das Haus"), ("x", None, "rien"), ("x", "fr", None)]
