@@ -202,6 +202,8 @@ def remove_passages(documents: DataFrame, benchmark: DataFrame, text_column: str
     all others stay, with their own columns and no others.
     """
     found = find_passages(documents, benchmark, text_column, into="__hits")
+    # As rows of a generator, texts are searched once; a plain column would be searched again for the filter.
+    found = found.withColumn("__hits", F.explode(F.array("__hits")))
     rest = cut_spans(F.col(text_column), F.col("__hits.spans"))
     return (
         found.where("__hits.n_hit = 0 or __hits.n_hit < __hits.n_words")

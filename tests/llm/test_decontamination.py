@@ -61,6 +61,12 @@ def test_passages_are_cut_out(spark):
     assert {r.doc_id: r.text for r in left.collect()} == {0: "Été: . Rest", 2: "clean text", 3: None, 4: passage[:30]}
 
 
+def test_texts_are_searched_once_to_cut_passages_out(spark):
+    documents = spark.range(9).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    left = remove_passages(documents, spark.createDataFrame([(1, "text 1")], ITEMS))
+    assert left._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_no_rows_and_no_items(spark):
     documents, items = spark.createDataFrame([(1, "a b", "x")], DOCUMENTS), spark.createDataFrame([], ITEMS)
     assert [r.n_hit for r in find_passages(documents, items).select("hits.*").collect()] == [0]
