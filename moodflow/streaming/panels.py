streaming_recent_messages: rank changed texts before they are shuffled

Symptom: Every trigger sent all changed texts between executors twice more after the stream's state, though the panel needs a few hundred of them.
Evidence: Over 0.04 GB of messages the query wrote and read 175 MB of shuffle; grouping and ranking the texts that had come out of the state made up 76 MB of it.
Fix: Changed texts are ranked by label in the partitions that hold the state, so only possible leaders are shuffled and merged with the leaders of the trigger before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 685 -> 577 s, shuffle 1.77 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 503 -> 136 MB; at 6 GB of input CPU 3545 -> 2373 s, shuffle 10.53 -> 5.98 GB, spill 4.22 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 214 -> 133 s, peak JVM execution memory of a task 1812 -> 638 MB; with hot keys, at 1 GB of input CPU 693 -> 673 s, shuffle 1.77 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 503 -> 136 MB.

@@ -4,7 +4,8 @@ Each trigger works on what is new. The stream's state holds one aggregate for ea
 (a text, a label), spread over the executors, and hands on only the keys that a trigger
 changed. As counts and latest arrivals never fall, a panel's new leaders are among its old
 leaders and the changed keys, so a trigger reads a few rows of the trigger before and no
-old results. Every trigger publishes a whole new version of its panel.
+old results. The changed keys are ranked where the state holds them, so only possible leaders
+are sent between executors. Every trigger publishes a whole new version of its panel.
 """
 
 from __future__ import annotations
@@ -35,17 +36,21 @@ def _start(stream: DataFrame, mode: str, checkpoint_dir: str, publish: Callable[
 
 def _follow_leaders(
     changes: DataFrame, panel_dir: str, checkpoint_dir: str,
-    choose: Callable[[DataFrame], DataFrame], panel: Callable[[DataFrame], DataFrame],
+    find: Callable[[DataFrame], DataFrame], choose: Callable[[DataFrame], DataFrame], panel: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    """Keep the rows that ``choose`` picks from the old leaders and the changed keys; publish their ``panel``."""
+    """Keep the rows that ``choose`` picks from the old leaders and those ``find`` picks from the changed keys; publish their ``panel``.
+
+    An old leader that changed but is not found again has enough found rows ahead of it to lose its place.
+    """
     spark = changes.sparkSession
     leaders, panels = VersionWriter(spark, f"{panel_dir}-leaders"), VersionWriter(spark, panel_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         before = latest_version(spark, f"{panel_dir}-leaders", below=batch_id)
-        known = batch.unionByName(spark.read.schema(batch.schema).parquet(before)) if before else batch
+        found = find(batch)
+        known = found.unionByName(spark.read.schema(found.schema).parquet(before)) if before else found
         leaders.write_table(batch_id, choose(known))
-        chosen = spark.read.schema(batch.schema).parquet(latest_version(spark, f"{panel_dir}-leaders"))
+        chosen = spark.read.schema(found.schema).parquet(latest_version(spark, f"{panel_dir}-leaders"))
         panels.write_table(batch_id, panel(chosen))
 
     return _start(changes, "update", checkpoint_dir, publish)
@@ -55,6 +60,12 @@ def _rank(*keys: str, by: str) -> Column:
     return F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(by).desc_nulls_last(), "text"))
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Changed texts among the latest changed ones of any label, with all their labels. ``changes`` has each text once."""
+    pairs = changes.select("text", "labels", F.inline("labels")).withColumn("place", _rank("label", by="arrival_ms"))
+    return pairs.where(F.col("place") <= RECENT_TEXTS + 1).select("text", F.inline("labels"))
+
+
 def _latest_texts(known: DataFrame) -> DataFrame:
     """Texts among the latest of any label, with all their labels.
 
@@ -75,9 +86,9 @@ def start_recent_messages(scored: DataFrame, panel_dir: str, checkpoint_dir: str
     seen = [F.count_if(found).alias(f"n_{label}") for label, found in of.items()]
     texts = scored.where("text is not null").groupBy("text").agg(*latest, *seen)
     labels = [F.when(F.col(f"n_{x}") > 0, F.struct(F.lit(x).alias("label"), F.col(x).alias("arrival_ms"))) for x in LABELS]
-    changes = texts.select("text", F.inline(F.array_compact(F.array(*labels))))
+    changes = texts.select("text", F.array_compact(F.array(*labels)).alias("labels"))
     panel = lambda leaders: recent_messages(leaders, RECENT_TEXTS, RECENT_LABELS)
-    return _follow_leaders(changes, panel_dir, checkpoint_dir, _latest_texts, panel)
+    return _follow_leaders(changes, panel_dir, checkpoint_dir, latest_changes, _latest_texts, panel)
 
 
 def _largest_texts(known: DataFrame) -> DataFrame:
@@ -112,7 +123,7 @@ def start_treemap(scored: DataFrame, panel_dir: str, checkpoint_dir: str) -> Str
     levels = F.array(F.when(has_text, level(TEXT, F.col("text"))), F.when(has_text, level(ALL_TEXTS, no_text)), level(MESSAGES, no_text))
     rows = scored.select("label", "arrival_ms", F.inline(F.array_compact(levels)))
     changes = rows.groupBy("label", "level", "text").agg(F.count("arrival_ms").alias("n"))
-    return _follow_leaders(changes, panel_dir, checkpoint_dir, _largest_texts, _treemap)
+    return _follow_leaders(changes, panel_dir, checkpoint_dir, lambda changed: changed, _largest_texts, _treemap)
 
 
 def start_sentiment_rate(scored: DataFrame, panel_dir: str, checkpoint_dir: str, start: str, end: str, size: int = 5) -> StreamingQuery:

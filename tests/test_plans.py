@@ -6,6 +6,7 @@ from moodflow.operators import learned, scoring
 from moodflow.operators.filters import filter_arrival_range
 from moodflow.plans import panels
 from moodflow.sources import tables
+from moodflow.streaming import panels as live
 
 
 def plan(frame):
@@ -36,6 +37,13 @@ def test_top_k_limits_rows_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan(panels.recent_messages(docs))
 
 
+def test_live_recent_texts_are_limited_before_the_shuffle(spark):
+    changes = spark.createDataFrame([("a", [("POSITIVE", 1)])], "text string, labels array<struct<label string, arrival_ms long>>")
+    steps = plan(live.latest_changes(changes)).split("\n\n")[0]
+    # A plan lists its last step first.
+    assert steps.count("Exchange") == 1 and "WindowGroupLimit" in steps.partition("Exchange")[2]
+
+
 def test_holdout_never_used_for_fitting(spark, sf001):
     docs = tables.read_result_indices(tables.read_table(spark, sf001, "sentiment_docs"))
     flagged = docs.select("doc_id", learned.holdout_flag(F.col("doc_id")).alias("h")).collect()
