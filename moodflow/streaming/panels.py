@@ -91,9 +91,14 @@ def start_recent_messages(scored: DataFrame, panel_dir: str, checkpoint_dir: str
     return _follow_leaders(changes, panel_dir, checkpoint_dir, latest_changes, _latest_texts, panel)
 
 
+def largest_changes(changes: DataFrame) -> DataFrame:
+    """The largest rows of each label and level. ``changes`` has each text of a label once."""
+    placed = changes.withColumn("place", _rank("label", "level", by="n"))
+    return placed.where(F.col("place") <= TREEMAP_TEXTS + 1).drop("place")
+
+
 def _largest_texts(known: DataFrame) -> DataFrame:
-    sums = known.groupBy("label", "level", "text").agg(F.max("n").alias("n"))
-    return sums.withColumn("place", _rank("label", "level", by="n")).where(F.col("place") <= TREEMAP_TEXTS + 1).drop("place")
+    return largest_changes(known.groupBy("label", "level", "text").agg(F.max("n").alias("n")))
 
 
 def _treemap(leaders: DataFrame) -> DataFrame:
@@ -123,7 +128,7 @@ def start_treemap(scored: DataFrame, panel_dir: str, checkpoint_dir: str) -> Str
     levels = F.array(F.when(has_text, level(TEXT, F.col("text"))), F.when(has_text, level(ALL_TEXTS, no_text)), level(MESSAGES, no_text))
     rows = scored.select("label", "arrival_ms", F.inline(F.array_compact(levels)))
     changes = rows.groupBy("label", "level", "text").agg(F.count("arrival_ms").alias("n"))
-    return _follow_leaders(changes, panel_dir, checkpoint_dir, lambda changed: changed, _largest_texts, _treemap)
+    return _follow_leaders(changes, panel_dir, checkpoint_dir, largest_changes, _largest_texts, _treemap)
 
 
 def start_sentiment_rate(scored: DataFrame, panel_dir: str, checkpoint_dir: str, start: str, end: str, size: int = 5) -> StreamingQuery:

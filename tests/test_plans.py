@@ -1,5 +1,6 @@
 """Physical plans: scoring stays a narrow JVM projection, filters reach the scan."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from moodflow.operators import learned, scoring
@@ -37,9 +38,15 @@ def test_top_k_limits_rows_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan(panels.recent_messages(docs))
 
 
-def test_live_recent_texts_are_limited_before_the_shuffle(spark):
-    changes = spark.createDataFrame([("a", [("POSITIVE", 1)])], "text string, labels array<struct<label string, arrival_ms long>>")
-    steps = plan(live.latest_changes(changes)).split("\n\n")[0]
+@pytest.mark.parametrize(
+    ("find", "row", "schema"),
+    [
+        (live.latest_changes, ("a", [("POSITIVE", 1)]), "text string, labels array<struct<label string, arrival_ms long>>"),
+        (live.largest_changes, ("POSITIVE", 0, "a", 1), "label string, level int, text string, n long"),
+    ],
+)
+def test_live_panels_limit_changed_texts_before_the_shuffle(spark, find, row, schema):
+    steps = plan(find(spark.createDataFrame([row], schema))).split("\n\n")[0]
     # A plan lists its last step first.
     assert steps.count("Exchange") == 1 and "WindowGroupLimit" in steps.partition("Exchange")[2]
 
