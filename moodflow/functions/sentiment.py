score_reference_input: look lexicon words up in hashed sets

Symptom: Scoring compared every token of every message with the lexicon word by word, so its CPU time grew with the messages times the lexicon.
Evidence: The lexicon was a map in the plan, and Spark searches a map entry by entry; most tokens aren't in it and so were compared with all its words. Two runs over 0.04 GB took 744 and 875 task seconds a GB.
Fix: The lexicon's words now stand in the plan as sets, one for each weight, which Spark searches by hash. All jobs that score with the lexicon use them.
Effect: at 1 GB of input CPU 393 -> 353 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1924 -> 1374 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 67 -> 54 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 500 -> 317 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,6 +8,9 @@ so one plan serves batch jobs and streams.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,12 +79,40 @@ def sentence_tokens(sentence: Column) -> Column:
     )
 
 
-def token_class(tokens: Column, lexicon: Column) -> Column:
+# Gives tokens their weights: a ``map<string,int>`` column, or a function from a token to its weight.
+Lexicon = Column | Callable[[Column], Column]
+
+
+def word_weights(weights: Mapping[str, int]) -> Callable[[Column], Column]:
+    """A function from a token to its weight; tokens not in ``weights`` weigh 0.
+
+    Spark searches a map entry by entry, but the words of ``isin`` in a hashed set, so a token
+    takes no longer when the lexicon grows. There is one set for each weight, and one of all
+    words, as most tokens are in none.
+    """
+    words = defaultdict(list)
+    for word, weight in weights.items():
+        words[weight].append(word)
+
+    def weight_of(token: Column) -> Column:
+        if not weights:
+            return F.lit(0)
+        found = F.coalesce(*[F.when(token.isin(listed), weight) for weight, listed in words.items()])
+        return F.when(token.isin(list(weights)), found).otherwise(0)
+
+    return weight_of
+
+
+def _weight(token: Column, lexicon: Lexicon) -> Column:
+    return F.coalesce(F.try_element_at(lexicon, token), F.lit(0)) if isinstance(lexicon, Column) else lexicon(token)
+
+
+def token_class(tokens: Column, lexicon: Lexicon) -> Column:
     """Class 0..4 of a token list: 2 plus the lexicon weights, clamped.
 
-    ``lexicon`` is a ``map<string,int>`` column. A weight is negated when the
-    previous token is a negation word; unknown tokens weigh 0. One fold walks
-    the tokens once, carrying whether the previous token negates.
+    A weight is negated when the previous token is a negation word; unknown
+    tokens weigh 0. One fold walks the tokens once, carrying whether the
+    previous token negates.
     """
     negations = F.array(*[F.lit(w) for w in NEGATIONS])
     start = F.struct(F.lit(0).cast("bigint").alias("total"), F.lit(False).alias("negate"))
@@ -91,7 +122,7 @@ def token_class(tokens: Column, lexicon: Column) -> Column:
         lambda acc, t: F.struct(
             (
                 acc["total"]
-                + F.coalesce(F.try_element_at(lexicon, t), F.lit(0))
+                + _weight(t, lexicon)
                 * F.when(acc["negate"], F.lit(-1)).otherwise(F.lit(1))
             ).alias("total"),
             F.array_contains(negations, t).alias("negate"),
@@ -103,7 +134,7 @@ def token_class(tokens: Column, lexicon: Column) -> Column:
     ).cast("int")
 
 
-def opinion_words(tokens: Column, lexicon: Column) -> Column:
+def opinion_words(tokens: Column, lexicon: Lexicon) -> Column:
     """``array<struct<word, weight>>``: the tokens that add to a sentence's class, with the sign they add with.
 
     ``tokens`` should be a column of its own, as it is read for every token.
@@ -112,17 +143,17 @@ def opinion_words(tokens: Column, lexicon: Column) -> Column:
 
     def weighed(token: Column, place: Column) -> Column:
         sign = F.when(F.array_contains(negations, F.get(tokens, place - 1)), -1).otherwise(1)
-        return F.struct(token.alias("word"), (F.try_element_at(lexicon, token) * sign).alias("weight"))
+        return F.struct(token.alias("word"), (_weight(token, lexicon) * sign).alias("weight"))
 
     return F.filter(F.transform(tokens, weighed), lambda found: found["weight"] != 0)
 
 
-def classify_sentence(sentence: Column, lexicon: Column) -> Column:
+def classify_sentence(sentence: Column, lexicon: Lexicon) -> Column:
     """Lexicon class 0..4 of one sentence."""
     return token_class(sentence_tokens(sentence), lexicon)
 
 
-def classified_sentences(text: Column, lexicon: Column) -> Column:
+def classified_sentences(text: Column, lexicon: Lexicon) -> Column:
     """``array<struct<sentence, length, class>>`` for a text."""
     return F.transform(
         sentence_texts(text),

@@ -8,24 +8,18 @@ messages, so it is always written into the plan.
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions import sentiment as S
 from moodflow.sources.tables import clean_lexicon
 
-def lexicon_map(lexicon: DataFrame) -> Column:
-    """The cleaned lexicon as a ``map<string,int>`` literal."""
-    entries = clean_lexicon(lexicon).collect()
-    if not entries:
-        return F.create_map().cast("map<string,int>")
-    pairs = chain.from_iterable((F.lit(r.token), F.lit(int(r.weight))) for r in sorted(entries))
-    return F.create_map(*pairs)
+def lexicon_map(lexicon: DataFrame) -> S.Lexicon:
+    """The cleaned lexicon, mapping each token to its weight."""
+    return S.word_weights({r.token: int(r.weight) for r in sorted(clean_lexicon(lexicon).collect())})
 
 
-def _with_scores(frame: DataFrame, text: Column, lex: Column) -> DataFrame:
+def _with_scores(frame: DataFrame, text: Column, lex: S.Lexicon) -> DataFrame:
     """Sentences, then score, then label, each in its own column.
 
     Each step reads the previous one as a column, so the sentence array is

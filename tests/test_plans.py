@@ -25,6 +25,12 @@ def test_scoring_has_no_shuffle_or_python(spark, sf001):
     assert "EvalPython" not in after
 
 
+def test_lexicon_words_are_looked_up_in_hashed_sets(spark):
+    lexicon = spark.createDataFrame([(f"word{i}", i % 2) for i in range(50)], "token string, weight int")
+    scored = plan(scoring.score_text(spark.createDataFrame([("word1 word2",)], "text string"), lexicon))
+    assert "INSET" in scored and "try_element_at" not in scored and "map(" not in scored
+
+
 def test_arrival_range_reaches_the_scan(spark, sf001):
     docs = tables.read_result_indices(tables.read_table(spark, sf001, "sentiment_docs"))
     text = plan(filter_arrival_range(docs, "2026-09-08T00:00:00", "2026-09-14T23:59:59.999"))

@@ -111,6 +111,18 @@ def test_python_model_matches_spark_classes(spark, token_lists):
     assert got == [model.predict(t) for t in token_lists]
 
 
+@pytest.mark.parametrize("n_words", [0, 1, 60])
+def test_word_sets_weigh_as_a_map_does(spark, n_words):
+    weights = {f"w{i}": i % 7 - 3 for i in range(n_words)}
+    entries = [F.lit(x) for pair in weights.items() for x in pair]
+    mapped = F.create_map(*entries).cast("map<string,int>")
+    rows = [(["w0", "not", "w1"],), (["never", "w59", "w7", "w0"],), (["W1", "other", ""],), (["no", None, "w5"],), ([],), (None,)]
+    df = spark.createDataFrame(rows, "tokens array<string>")
+    for measure in (S.token_class, S.opinion_words):
+        found = df.select(measure(F.col("tokens"), S.word_weights(weights)), measure(F.col("tokens"), mapped)).collect()
+        assert [r[0] for r in found] == [r[1] for r in found]
+
+
 def test_timed_scoring_equals_plain_scoring(spark, lexicon):
     texts = ["I love it! A good day.", "It is not good.", "", None, "Awful, I hate it. A bad day.", "..."]
     df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
